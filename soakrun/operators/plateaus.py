@@ -7,7 +7,7 @@ lookback, and whose reading did not drift too far between its ends.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -69,23 +69,37 @@ def add_trend(h: DataFrame, base: WindowSpec, col: str, det: Detector) -> DataFr
     ).drop("_s", "_d")
 
 
+Pre = Callable[[DataFrame, WindowSpec], DataFrame]
+
+
+def smoothing_pre(cols: Sequence[str], width: int) -> tuple[Pre, tuple[int, int]]:
+    """A pre-step replacing ``cols`` by their trailing mean over ``width`` rows."""
+    check_width(width)
+
+    def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
+        return h.withColumns({c: F.avg(c).over(trailing(base, width)) for c in cols})
+
+    return pre, (width - 1, 0)
+
+
 def trend_flags(
     series: DataFrame, keys: Sequence[str], pos: str, col: str, det: Detector, block: int,
-    pre_smooth: Sequence[str] = (), pre_width: int = 0,
+    pre: tuple[Pre, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Per row ``g``, ``stable`` and ``rising`` for ``col``; keeps ``_blk``.
 
-    With ``pre_smooth`` the listed columns are first replaced by their
-    trailing mean over ``pre_width`` rows within the same blocked pass.
+    ``pre`` is an optional (step, (before, after)) evaluated first in the same
+    blocked pass, such as a smoothing of the input columns; its reach is
+    added to the detector's.
     """
     before, after = det.reach()
-    if pre_smooth:
-        check_width(pre_width)
-        before += pre_width - 1
+    if pre is not None:
+        step, (pb, pa) = pre
+        before, after = before + pb, after + pa
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        if pre_smooth:
-            h = h.withColumns({c: F.avg(c).over(trailing(base, pre_width)) for c in pre_smooth})
+        if pre is not None:
+            h = pre[0](h, base)
         return add_trend(h, base, col, det)
 
     return blocked(series, keys, pos, block, before, after, fn)
@@ -120,6 +134,8 @@ def run_table(runs: DataFrame, keys: Sequence[str], pos: str, col: str) -> DataF
         F.max_by(col, pos).alias("x_end"),
         F.min_by("rise_pos", pos).alias("rise_pos"),
         F.min_by("rise_index", pos).alias("rise_index"),
+        F.min_by("time", pos).alias("first_time"),
+        F.max_by("time", pos).alias("last_time"),
     )
 
 
@@ -140,7 +156,7 @@ def number_by_start(df: DataFrame, keys: Sequence[str], out: str, block: int) ->
 
 def segments(
     series: DataFrame, keys: Sequence[str], pos: str, col: str, det: Detector, block: int,
-    pre_smooth: Sequence[str] = (), pre_width: int = 0,
+    pre: tuple[Pre, tuple[int, int]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Detect plateaus on ``col``.
 
@@ -148,7 +164,7 @@ def segments(
     ``segs`` has one row per accepted segment with ``segment_id``,
     ``run_start``, ``run_end``, ``first_index``, ``last_index``, ``n_rows``.
     """
-    flags = trend_flags(series, keys, pos, col, det, block, pre_smooth, pre_width)
+    flags = trend_flags(series, keys, pos, col, det, block, pre)
     rows = with_runs(flags, keys, pos)
     segs = number_by_start(accepted(run_table(rows, keys, pos, col), det), keys, "segment_id", block)
     return rows, segs
@@ -170,6 +186,6 @@ def drop_block(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "trend_flags", "with_runs", "run_table",
+    "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "Pre", "smoothing_pre", "trend_flags", "with_runs", "run_table",
     "accepted", "number_by_start", "segments", "series_max", "segment_rows", "drop_block",
 ]
