@@ -92,38 +92,24 @@ def scan_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(header: Column, cells: Column) -> Column:
-    """Array of (name, reading) for header positions 2..n of one line."""
-    idx = F.sequence(F.lit(2), F.greatest(F.size(header), F.lit(2)))
-    pairs = F.transform(
-        idx,
-        lambda i: F.struct(
-            F.element_at(header, i).alias("name"),
-            parse_reading(F.try_element_at(cells, i)).alias("v"),
-        ),
-    )
-    return F.when(F.size(header) >= 2, pairs).otherwise(F.array().cast("array<struct<name:string,v:double>>"))
-
-
-def group_mean(pairs: Column, prefix: str) -> Column:
-    """Mean of the non-NULL readings of channels whose raw name starts with
-    ``prefix`` (case-sensitive); NULL when there are none."""
-    vals = F.filter(pairs, lambda p: p["name"].startswith(prefix) & p["v"].isNotNull())
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, p: acc + p["v"])
-    return F.when(F.size(vals) > 0, total / F.size(vals))
-
-
 def group_means(lines: DataFrame, files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Per line of every file with a header: the four channel-group means.
 
-    Evaluated per row with array functions; no explode and no shuffle
-    besides the join to the (small) file listing."""
-    lc = channel_cells(lines, files)
-    pairs = _pairs(F.col("header"), F.col("cells"))
-    return lc.select(
-        "file_id", "line_no", *extra,
-        *[group_mean(pairs, prefix).alias(name) for name, prefix in GROUPS],
-    )
+    Cells are expanded against their own file's header (code-generated
+    explode and parse), then folded back per line. The cells of one line
+    are adjacent, so the map-side partial aggregation already collapses
+    them to one row per line before the shuffle. Lines without any group
+    channel still produce a row (all groups NULL).
+    """
+    heads = files.filter(F.col("header").isNotNull()).select("file_id", "rig_id", "file_name", "header")
+    lc = lines.join(heads, ["file_id"], "inner")
+    chans = F.slice(F.col("header"), 1, F.size("header"))
+    x = lc.select("file_id", "line_no", *extra, "cells", F.posexplode(chans).alias("_p", "_name"))
+    col_no = (F.col("_p") + 1).cast("int")
+    reading = F.when(col_no >= 2, parse_reading(F.try_element_at("cells", col_no)))
+    x = x.select("file_id", "line_no", *extra, F.col("_name"), reading.alias("_v"))
+    aggs = [F.avg(F.when(F.col("_name").startswith(prefix), F.col("_v"))).alias(name) for name, prefix in GROUPS]
+    return x.groupBy("file_id", "line_no", *extra).agg(*aggs)
 
 
 def _starts_with(prefix: str):

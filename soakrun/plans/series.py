@@ -30,7 +30,7 @@ def master_series(spark: SparkSession, folder: str) -> DataFrame:
     return series(spark, folder)
 
 
-MASTER_SERIES_ORACLE_SQL = over_series("SELECT * FROM series")
+MASTER_SERIES_SQL = over_series("SELECT * FROM series")
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
