@@ -65,31 +65,32 @@ def blocked(
     return fn(halo, base).filter(F.col(CORE)).drop(CORE)
 
 
-def last_where_at_or_before(
+def last_where_many(
     df: DataFrame,
     keys: Sequence[str],
     pos: str,
-    condition: Column,
-    value: Column,
-    out: str,
+    specs: dict[str, tuple[Column, Column]],
 ) -> DataFrame:
-    """For each row, ``value`` at the latest row (by ``pos``) at or before it
-    where ``condition`` holds, across the whole series; NULL when none.
-
-    ``df`` must carry the block column ``_blk`` from :func:`blocked`. Within a
-    block this is a running max; earlier blocks contribute through a
-    one-row-per-block carry table.
-    """
-    tagged = df.withColumn("_lw", F.when(condition, F.struct(F.col(pos).alias("p"), value.alias("v"))))
+    """For each row and each output in ``specs`` (output -> (condition,
+    value)): ``value`` at the latest row (by ``pos``) at or before it where
+    ``condition`` holds, across the whole series; NULL when none.
+
+    ``df`` must carry the block column ``_blk`` from :func:`blocked`. Within
+    a block this is a running max; earlier blocks contribute through a
+    one-row-per-block carry table. One running window, one
+    per-block aggregate, one carry window and one join serve all of them."""
+    tags = {out: F.when(cond, F.struct(F.col(pos).alias("p"), val.alias("v"))) for out, (cond, val) in specs.items()}
+    tagged = df.withColumns({f"_lw_{o}": t for o, t in tags.items()})
     running = Window.partitionBy(*keys, BLK).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumn("_lw_local", F.max("_lw").over(running))
-    per_block = tagged.groupBy(*keys, BLK).agg(F.max("_lw").alias("_lw_blk"))
+    tagged = tagged.withColumns({f"_lwl_{o}": F.max(f"_lw_{o}").over(running) for o in specs})
+    per_block = tagged.groupBy(*keys, BLK).agg(*[F.max(f"_lw_{o}").alias(f"_lwb_{o}") for o in specs])
     earlier = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, BLK, F.max("_lw_blk").over(earlier).alias("_lw_carry"))
+    carry = per_block.select(*keys, BLK, *[F.max(f"_lwb_{o}").over(earlier).alias(f"_lwc_{o}") for o in specs])
     joined = tagged.join(carry, [*keys, BLK], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_lw_local"), F.col("_lw_carry")).getField("v")).drop(
-        "_lw", "_lw_local", "_lw_carry"
+    joined = joined.withColumns(
+        {o: F.coalesce(F.col(f"_lwl_{o}"), F.col(f"_lwc_{o}")).getField("v") for o in specs}
     )
+    return joined.drop(*[f"{p}{o}" for o in specs for p in ("_lw_", "_lwl_", "_lwc_")])
 
 
 def number_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from soakrun.operators.blocks import BLK, blocked
-from soakrun.operators.windows import centred_reach, check_width, rolling_median_col
+from soakrun.operators.windows import centred_reach, check_width, rolling_median_block
 
 
 def median_test(
@@ -21,7 +21,7 @@ def median_test(
     before, after = centred_reach(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return h.withColumn("rolling_median", rolling_median_col(col, base, width))
+        return rolling_median_block(h, keys, pos, [col], width, ["rolling_median"])
 
     out = blocked(df, keys, pos, block, before, after, fn).drop(BLK)
     x = F.col(col)
@@ -42,8 +42,8 @@ def mask_outliers(
     before, after = centred_reach(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        meds = {f"_med_{c}": rolling_median_col(c, base, width) for c in cols}
-        h = h.withColumns(meds)
+        meds = [f"_med_{c}" for c in cols]
+        h = rolling_median_block(h, keys, pos, cols, width, meds)
         return h.withColumns(
             {c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(threshold), F.col(c)) for c in cols}
         ).drop(*meds)

@@ -13,8 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from soakrun.operators.blocks import BLK, block_of, blocked, last_where_at_or_before, number_rows
-from soakrun.operators.windows import centred, centred_reach, check_width, first_difference, trailing
+from soakrun.operators.blocks import BLK, block_of, blocked, last_where_many, number_rows
+from soakrun.session import materialize
+from soakrun.operators.windows import (
+    centred_mean,
+    centred_mean_reach,
+    check_width,
+    first_difference,
+    trailing_mean,
+    trailing_mean_reach,
+)
 
 
 @dataclass(frozen=True)
@@ -41,11 +49,9 @@ class Detector:
 
     def reach(self) -> tuple[int, int]:
         """Rows before and after a position that its flags depend on."""
-        if self.centred:
-            gb, ga = centred_reach(self.gradient)
-        else:
-            gb, ga = self.gradient - 1, 0
-        return (self.smooth - 1) + 1 + gb, ga
+        gb, ga = centred_mean_reach(self.gradient) if self.centred else trailing_mean_reach(self.gradient)
+        sb, _ = trailing_mean_reach(self.smooth)
+        return sb + 1 + gb, ga
 
 
 # The live report's settings (applied after a 120-row trailing mean).
@@ -60,10 +66,9 @@ def add_trend(h: DataFrame, base: WindowSpec, col: str, det: Detector) -> DataFr
     """Add ``g``, ``stable`` and ``rising`` inside a blocked evaluation."""
     check_width(det.smooth)
     check_width(det.gradient)
-    h = h.withColumn("_s", F.avg(col).over(trailing(base, det.smooth)))
+    h = trailing_mean(h, col, base, det.smooth, "_s")
     h = h.withColumn("_d", first_difference("_s", base))
-    frame = centred(base, det.gradient) if det.centred else trailing(base, det.gradient)
-    h = h.withColumn("g", F.avg("_d").over(frame))
+    h = (centred_mean if det.centred else trailing_mean)(h, "_d", base, det.gradient, "g")
     return h.withColumn("stable", F.abs("g") < F.lit(det.stable)).withColumn(
         "rising", F.col("g") > F.lit(det.rise)
     ).drop("_s", "_d")
@@ -77,9 +82,11 @@ def smoothing_pre(cols: Sequence[str], width: int) -> tuple[Pre, tuple[int, int]
     check_width(width)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return h.withColumns({c: F.avg(c).over(trailing(base, width)) for c in cols})
+        for c in cols:
+            h = trailing_mean(h, c, base, width, c)
+        return h
 
-    return pre, (width - 1, 0)
+    return pre, trailing_mean_reach(width)
 
 
 def trend_flags(
@@ -109,14 +116,14 @@ def with_runs(flags: DataFrame, keys: Sequence[str], pos: str) -> DataFrame:
     """Add ``run_start``: the first position of the stable run holding each
     stable row (NULL on other rows), and ``rise_pos`` / ``rise_index``: the
     position and index_sample of the latest rising row at or before it."""
-    df = last_where_at_or_before(flags, keys, pos, ~F.col("stable"), F.col(pos), "_last_unstable")
+    df = last_where_many(flags, keys, pos, {
+        "_last_unstable": (~F.col("stable"), F.col(pos)),
+        "_rise": (F.col("rising"), F.struct(F.col(pos).alias("p"), F.col("index_sample").alias("i"))),
+    })
     df = df.withColumn(
         "run_start",
         F.when(F.col("stable"), F.coalesce(F.col("_last_unstable") + 1, F.lit(0).cast("long"))),
     ).drop("_last_unstable")
-    df = last_where_at_or_before(
-        df, keys, pos, F.col("rising"), F.struct(F.col(pos).alias("p"), F.col("index_sample").alias("i")), "_rise"
-    )
     return df.withColumn("rise_pos", F.col("_rise.p")).withColumn("rise_index", F.col("_rise.i")).drop("_rise")
 
 
@@ -164,7 +171,7 @@ def segments(
     ``segs`` has one row per accepted segment with ``segment_id``,
     ``run_start``, ``run_end``, ``first_index``, ``last_index``, ``n_rows``.
     """
-    flags = trend_flags(series, keys, pos, col, det, block, pre)
+    flags = materialize(trend_flags(series, keys, pos, col, det, block, pre))
     rows = with_runs(flags, keys, pos)
     segs = number_by_start(accepted(run_table(rows, keys, pos, col), det), keys, "segment_id", block)
     return rows, segs

@@ -1,15 +1,27 @@
 """Row-window smoothing over series: trailing and centred means, rolling
-medians and first differences, all evaluated block-wise."""
+medians and first differences, all evaluated block-wise.
+
+Sliding aggregates over a frame of ``w`` rows cost O(w) per row in Spark's
+window operator. Means are instead taken from running sums: the sum over
+a frame is the difference of two running sums, so the cost per row does
+not depend on the width. Sums run over exact decimals, so the subtraction
+loses nothing; only the final division is rounded. Medians come from the
+sorted array of the frame's values, built from lag/lead offsets that the
+window operator evaluates in one pass.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from soakrun.operators.blocks import BLK, blocked
 
+# Exact running sums: 26 integer and 12 fractional digits.
+SUM_TYPE = "decimal(38,12)"
+
 
 def check_width(width: int) -> None:
     if width < 1:
@@ -27,9 +39,69 @@ def centred(base: WindowSpec, width: int) -> WindowSpec:
 
 
 def centred_reach(width: int) -> tuple[int, int]:
+    """Rows before and after a position that a centred frame covers."""
     return width // 2, (width - 1) // 2
 
 
+def trailing_mean_reach(width: int) -> tuple[int, int]:
+    """Rows a running-sum trailing mean reads: one more than its frame."""
+    return width, 0
+
+
+def centred_mean_reach(width: int) -> tuple[int, int]:
+    before, after = centred_reach(width)
+    return before + 1, after
+
+
+def _running(c: Column, base: WindowSpec) -> tuple[Column, Column]:
+    upto = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = F.sum(F.coalesce(c.cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))).over(upto)
+    n = F.sum(F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(upto)
+    return s, n
+
+
+def _frame_mean(s_hi: Column, s_lo: Column, n_hi: Column, n_lo: Column) -> Column:
+    n = n_hi - n_lo
+    return F.when(n > 0, (s_hi - s_lo).cast("double") / n)
+
+
+def trailing_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str) -> DataFrame:
+    """Add ``out`` = mean of the non-NULL values of ``c`` over rows
+    i-width+1..i (fewer at the start); NULL when all are NULL."""
+    check_width(width)
+    s, n = f"_s_{out}", f"_n_{out}"
+    rs, rn = _running(F.col(c), base)
+    h = h.withColumn(s, rs).withColumn(n, rn)
+    zero = F.lit(0).cast(SUM_TYPE)
+    mean = _frame_mean(
+        F.col(s), F.coalesce(F.lag(s, width).over(base), zero),
+        F.col(n), F.coalesce(F.lag(n, width).over(base), F.lit(0)),
+    )
+    return h.withColumn(out, mean).drop(s, n)
+
+
+def centred_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str) -> DataFrame:
+    """Add ``out`` = mean of the non-NULL values of ``c`` over the centred
+    frame i-floor(w/2)..i+floor((w-1)/2), truncated at the series ends."""
+    check_width(width)
+    before, after = centred_reach(width)
+    s, n = f"_s_{out}", f"_n_{out}"
+    rs, rn = _running(F.col(c), base)
+    h = h.withColumn(s, rs).withColumn(n, rn)
+    whole = base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    zero = F.lit(0).cast(SUM_TYPE)
+    x = F.col(c)
+    total_s = F.sum(F.coalesce(x.cast(SUM_TYPE), zero)).over(whole)
+    total_n = F.sum(F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(whole)
+    hi_s = F.col(s) if after == 0 else F.coalesce(F.lead(s, after).over(base), total_s)
+    hi_n = F.col(n) if after == 0 else F.coalesce(F.lead(n, after).over(base), total_n)
+    mean = _frame_mean(
+        hi_s, F.coalesce(F.lag(s, before + 1).over(base), zero),
+        hi_n, F.coalesce(F.lag(n, before + 1).over(base), F.lit(0)),
+    )
+    return h.withColumn(out, mean).drop(s, n)
+
+
 def first_difference(c: str | Column, base: WindowSpec) -> Column:
     """x(i) - x(i-1); 0 at the first row or where either value is NULL."""
     x = F.col(c) if isinstance(c, str) else c
@@ -38,8 +110,54 @@ def first_difference(c: str | Column, base: WindowSpec) -> Column:
 
 def rolling_median_col(c: str, base: WindowSpec, width: int) -> Column:
     """Median of the non-NULL values in the centred frame; the mean of the
-    two middle values for an even count; NULL when the frame has none."""
-    return F.percentile(F.col(c), F.lit(0.5)).over(centred(base, width))
+    two middle values for an even count; NULL when the frame has none.
+
+    The frame's values are gathered by lag/lead into a fixed-size array
+    (absent positions NULL), sorted with NULLs first, and the middle of the
+    non-NULL tail is read by position. Inputs must carry NULL, not NaN.
+    """
+    check_width(width)
+    before, after = centred_reach(width)
+    x = F.col(c)
+    vals = [F.lag(x, k).over(base) for k in range(before, 0, -1)] + [x] + [
+        F.lead(x, k).over(base) for k in range(1, after + 1)
+    ]
+    present = sum((F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for v in vals), F.lit(0))
+    ordered = F.sort_array(F.array(*vals))
+    missing = F.lit(width) - present
+    lo = missing + F.floor((present - 1) / 2).cast("int") + 1
+    hi = missing + F.floor(present / 2).cast("int") + 1
+    return F.when(present > 0, (F.element_at(ordered, lo) + F.element_at(ordered, hi)) / 2)
+
+
+def rolling_median_block(
+    h: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], width: int, outs: Sequence[str]
+) -> DataFrame:
+    """Add centred rolling medians of ``cols`` as ``outs`` inside a blocked
+    evaluation, one pandas call per (key, block) group.
+
+    Spark's window operator re-aggregates a sliding frame for every row;
+    pandas keeps a sorted window and updates it per row. The groups are the
+    halo-extended blocks, so their size is bounded by the block size and the
+    result keeps the blocks' partitioning for any following windows.
+    """
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    check_width(width)
+    existing = [f for f in h.schema.fields if f.name not in outs]
+    schema = StructType(existing + [StructField(o, DoubleType(), True) for o in outs])
+    names = [f.name for f in existing]
+    pairs = list(zip(cols, outs))
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(pos, kind="stable").reset_index(drop=True)
+        for c, o in pairs:
+            x = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
+            pdf[o] = x.rolling(width, center=True, min_periods=1).median()
+        return pdf[names + list(outs)]
+
+    return h.groupBy(*keys, BLK).applyInPandas(fn, schema)
 
 
 def moving_average(
@@ -49,9 +167,11 @@ def moving_average(
     check_width(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return h.withColumns({c: F.avg(c).over(trailing(base, width)) for c in cols})
+        for c in cols:
+            h = trailing_mean(h, c, base, width, c)
+        return h
 
-    return blocked(df, keys, pos, block, width - 1, 0, fn).drop(BLK)
+    return blocked(df, keys, pos, block, *trailing_mean_reach(width), fn).drop(BLK)
 
 
 def centred_average(
@@ -59,12 +179,13 @@ def centred_average(
 ) -> DataFrame:
     """Replace ``cols`` by their centred mean over ``width`` rows."""
     check_width(width)
-    before, after = centred_reach(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return h.withColumns({c: F.avg(c).over(centred(base, width)) for c in cols})
+        for c in cols:
+            h = centred_mean(h, c, base, width, c)
+        return h
 
-    return blocked(df, keys, pos, block, before, after, fn).drop(BLK)
+    return blocked(df, keys, pos, block, *centred_mean_reach(width), fn).drop(BLK)
 
 
 def rolling_median(
@@ -75,7 +196,7 @@ def rolling_median(
     before, after = centred_reach(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return h.withColumn(out, rolling_median_col(col, base, width))
+        return rolling_median_block(h, keys, pos, [col], width, [out])
 
     return blocked(df, keys, pos, block, before, after, fn).drop(BLK)
 
@@ -89,6 +210,6 @@ def gradient(
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
         h = h.withColumn("gradient", first_difference(col, base))
-        return h.withColumn("gradient_smooth", F.avg("gradient").over(trailing(base, smooth)))
+        return trailing_mean(h, "gradient", base, smooth, "gradient_smooth")
 
-    return blocked(df, keys, pos, block, smooth, 0, fn).drop(BLK)
+    return blocked(df, keys, pos, block, 1 + smooth, 0, fn).drop(BLK)

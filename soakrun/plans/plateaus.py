@@ -23,9 +23,9 @@ from soakrun.operators.plateaus import (
     with_runs,
 )
 from soakrun.operators.series import KEYS, TEMPS
-from soakrun.operators.windows import centred_reach, rolling_median_col, trailing
+from soakrun.operators.windows import centred_reach, rolling_median_block, trailing_mean, trailing_mean_reach
 from soakrun.plans.common import over_series, series
-from soakrun.session import block_rows
+from soakrun.session import block_rows, materialize
 
 REPORT_SMOOTH = 120
 MASK_WIDTH = 30
@@ -49,7 +49,7 @@ def trend_flags(spark: SparkSession, folder: str) -> DataFrame:
 def _default_runs(spark: SparkSession, folder: str) -> DataFrame:
     s = series(spark, folder)
     block = block_rows(spark)
-    rows = with_runs(flags_op(s, KEYS, "seq", "coated_a_temp", DEFAULTS, block), KEYS, "seq")
+    rows = with_runs(materialize(flags_op(s, KEYS, "seq", "coated_a_temp", DEFAULTS, block)), KEYS, "seq")
     runs = run_table(rows, KEYS, "seq", "coated_a_temp")
     return number_by_start(runs, KEYS, "run_no", block)
 
@@ -78,20 +78,20 @@ def _segments_on(spark: SparkSession, folder: str, det: Detector) -> tuple[DataF
 
 def stable_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Plateaus after a heat-up on coated_a with the live report's settings."""
-    s, _, segs = _segments_on(spark, folder, LIVE_REPORT)
-    return _segment_output(segs, series_max(s, KEYS, "coated_a_temp"))
+    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
+    return _segment_output(segs, series_max(rows, KEYS, "coated_a_temp"))
 
 
 def stable_segments_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """Plateaus with the notebook detector (trailing gradient, no drift test)."""
-    s, _, segs = _segments_on(spark, folder, NOTEBOOK)
-    return _segment_output(segs, series_max(s, KEYS, "coated_a_temp"))
+    _, rows, segs = _segments_on(spark, folder, NOTEBOOK)
+    return _segment_output(segs, series_max(rows, KEYS, "coated_a_temp"))
 
 
 def segment_annotation(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample with its plateau id and the start / end marker columns."""
-    s, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
-    marker = series_max(s, KEYS, "coated_a_temp")
+    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
+    marker = series_max(rows, KEYS, "coated_a_temp")
     ids = segs.join(marker, KEYS, "left").select(*KEYS, "run_start", "segment_id", "run_end", "marker")
     out = rows.drop(BLK).join(ids, [*KEYS, "run_start"], "left")
     return out.select(
@@ -105,8 +105,8 @@ def segment_annotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Two rows per plateau (start and end) with clock, reading and marker."""
-    s, _, segs = _segments_on(spark, folder, LIVE_REPORT)
-    marker = series_max(s, KEYS, "coated_a_temp")
+    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
+    marker = series_max(rows, KEYS, "coated_a_temp")
     ends = segs.select(
         *KEYS, "segment_id",
         F.explode(F.array(
@@ -114,7 +114,7 @@ def segment_markers(spark: SparkSession, folder: str) -> DataFrame:
             F.struct(F.lit("end").alias("kind"), F.col("run_end").alias("seq")),
         )).alias("e"),
     ).select(*KEYS, "segment_id", "e.kind", "e.seq")
-    pts = ends.join(s.select(*KEYS, "seq", "index_sample", "time", "coated_a_temp"), [*KEYS, "seq"], "inner")
+    pts = ends.join(rows.select(*KEYS, "seq", "index_sample", "time", "coated_a_temp"), [*KEYS, "seq"], "inner")
     return pts.join(marker, KEYS, "left").select(
         "rig_id", "segment_id", "kind", "index_sample", "time", F.col("coated_a_temp").alias("value"), "marker"
     )
@@ -151,9 +151,14 @@ def plateau_report_b(spark: SparkSession, folder: str) -> DataFrame:
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rig: series rows and plateau counts on each coated channel."""
     s = series(spark, folder)
+    block = block_rows(spark)
+    pre = smoothing_pre(TEMPS, REPORT_SMOOTH)
     n = s.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("samples"))
-    a = _report(spark, folder, "coated_a_temp", "bare_a_temp", True, s).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("segments_a"))
-    b = _report(spark, folder, "coated_b_temp", "bare_b_temp", False, s).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("segments_b"))
+    counts = []
+    for coated, out in (("coated_a_temp", "segments_a"), ("coated_b_temp", "segments_b")):
+        _, segs = segments(s, KEYS, "seq", coated, LIVE_REPORT, block, pre)
+        counts.append(segs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(out)))
+    a, b = counts
     return n.join(a, KEYS, "left").join(b, KEYS, "left").select(
         "rig_id", "samples", F.coalesce("segments_a", F.lit(0)).alias("segments_a"),
         F.coalesce("segments_b", F.lit(0)).alias("segments_b"),
@@ -164,13 +169,15 @@ def _mask_then_smooth():
     mb, ma = centred_reach(MASK_WIDTH)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        meds = {f"_med_{c}": rolling_median_col(c, base, MASK_WIDTH) for c in TEMPS}
-        h = h.withColumns(meds)
+        meds = [f"_med_{c}" for c in TEMPS]
+        h = rolling_median_block(h, KEYS, "seq", TEMPS, MASK_WIDTH, meds)
         h = h.withColumns({c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(MASK_THRESHOLD), F.col(c)) for c in TEMPS})
         h = h.drop(*meds)
-        return h.withColumns({c: F.avg(c).over(trailing(base, NOTEBOOK_SMOOTH)) for c in TEMPS})
+        for c in TEMPS:
+            h = trailing_mean(h, c, base, NOTEBOOK_SMOOTH, c)
+        return h
 
-    return pre, (mb + NOTEBOOK_SMOOTH - 1, ma)
+    return pre, (mb + trailing_mean_reach(NOTEBOOK_SMOOTH)[0], ma)
 
 
 def notebook_plateau_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +288,14 @@ GROUP BY a.rig_id, a.segment_id"""
 PLATEAU_REPORT_A_SQL = _report_sql("coated_a_temp", "bare_a_temp", True)
 PLATEAU_REPORT_B_SQL = _report_sql("coated_b_temp", "bare_b_temp", False)
 
+SEGMENT_COUNTS_SQL = (
+    "WITH n AS (" + over_series("SELECT rig_id, count(*) AS samples FROM series GROUP BY rig_id") + "), "
+    "a AS (SELECT rig_id, count(*) AS k FROM (" + PLATEAU_REPORT_A_SQL + ") GROUP BY rig_id), "
+    "b AS (SELECT rig_id, count(*) AS k FROM (" + PLATEAU_REPORT_B_SQL + ") GROUP BY rig_id) "
+    "SELECT n.rig_id, n.samples, coalesce(a.k, 0) AS segments_a, coalesce(b.k, 0) AS segments_b "
+    "FROM n LEFT JOIN a USING (rig_id) LEFT JOIN b USING (rig_id)"
+)
+
 NOTEBOOK_PLATEAU_STUDY_SQL = over_series(
     ", masked AS (SELECT rig_id, seq, index_sample, time, "
     + ", ".join(

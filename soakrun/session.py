@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS_KEY = "soakrun.block.rows"
-DEFAULT_BLOCK_ROWS = 1 << 18
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def block_rows(spark: SparkSession, override: int | None = None) -> int:
@@ -48,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/soakrun/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut the lineage of a frame that several branches of a plan read.
+
+    The rows are written once to the session's checkpoint folder (shared by
+    the cluster), so each branch reads them back instead of recomputing the
+    shuffles and windows that produced them, and a lost executor does not
+    force a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
