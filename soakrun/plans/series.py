@@ -259,3 +259,24 @@ SERIES_LONG_FORM_SQL = over_series(
 )
 
 __all__ = ["SERIES"]
+
+
+EMA_ALPHA = 0.3
+
+
+def exponential_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Recursive exponentially weighted average (alpha 0.3) of the four temperatures."""
+    from soakrun.operators.ema import ewm
+
+    s = series(spark, folder)
+    out = ewm(s, KEYS, "seq", TEMPS, EMA_ALPHA, False, block_rows(spark), keep=["index_sample"])
+    return out.select("rig_id", "index_sample", *TEMPS)
+
+
+def exponential_average_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted-mean exponentially weighted average (alpha 0.3) of the four temperatures."""
+    from soakrun.operators.ema import ewm
+
+    s = series(spark, folder)
+    out = ewm(s, KEYS, "seq", TEMPS, EMA_ALPHA, True, block_rows(spark), keep=["index_sample"])
+    return out.select("rig_id", "index_sample", *TEMPS)
