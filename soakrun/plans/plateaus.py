@@ -311,3 +311,12 @@ NOTEBOOK_PLATEAU_STUDY_SQL = over_series(
     + ", mk AS (SELECT rig_id, max(coated_a_temp) AS marker FROM smoothed GROUP BY rig_id)"
     + "\nSELECT rig_id, segment_id, first_index, last_index, n_rows, start_time, end_time, marker FROM acc JOIN mk USING (rig_id)"
 )
+
+
+def live_plateau_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The plateau report kept current while the master table is read as a
+    stream; the final report over the whole table."""
+    from soakrun.session import run_dir
+    from soakrun.streaming.live_report import run_live_report
+
+    return run_live_report(spark, folder, run_dir(spark, "live_plateau_report"), name_glob="master_samples.parquet")
