@@ -29,7 +29,7 @@ REPORT_SCHEMA = StructType([
 
 def current_report(spark: SparkSession, store: EpochStore) -> DataFrame:
     """Per rig, the report rows of the latest committed batch touching it."""
-    commits = store.commits(spark)
+    commits = store.commits(spark).filter(F.col("rig_id").isNotNull())
     latest = commits.withColumn(
         "_r", F.row_number().over(Window.partitionBy("rig_id").orderBy(F.col("epoch").desc()))
     ).filter(F.col("_r") == 1).select("rig_id", "epoch", "attempt")

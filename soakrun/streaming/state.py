@@ -34,8 +34,10 @@ class EpochStore:
         return "a" + uuid.uuid4().hex
 
     def commit(self, spark: SparkSession, epoch: int, attempt: str, rigs: DataFrame | None = None) -> None:
-        rows = rigs.select(F.col("rig_id").cast("long")) if rigs is not None else spark.createDataFrame([], COMMIT_SCHEMA)
-        self.write(rows, "commits", epoch, attempt)
+        # one row with a NULL rig marks the commit even when no rig is named
+        marker = spark.createDataFrame([(None,)], COMMIT_SCHEMA)
+        rows = marker if rigs is None else marker.unionByName(rigs.select(F.col("rig_id").cast("long")))
+        self.write(rows.coalesce(1), "commits", epoch, attempt)
 
     def commits(self, spark: SparkSession) -> DataFrame:
         schema = StructType(list(COMMIT_SCHEMA.fields) + PARTS)
