@@ -280,3 +280,18 @@ def exponential_average_adjusted(spark: SparkSession, folder: str) -> DataFrame:
     s = series(spark, folder)
     out = ewm(s, KEYS, "seq", TEMPS, EMA_ALPHA, True, block_rows(spark), keep=["index_sample"])
     return out.select("rig_id", "index_sample", *TEMPS)
+
+
+def master_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each rig's series as CSV with a header, in sample order, as a
+    new export version; returns the rows read back from the files written."""
+    from soakrun.session import run_dir
+    from soakrun.sources.exports import export_master_csv, read_master_csv
+
+    version = export_master_csv(series(spark, folder), run_dir(spark, "master_csv_export"))
+    return read_master_csv(spark, version)
+
+
+MASTER_CSV_EXPORT_SQL = over_series(
+    "SELECT rig_id, coated_b_temp, coated_a_temp, bare_a_temp, bare_b_temp, source_file, index_sample, time FROM series"
+)
