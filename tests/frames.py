@@ -26,15 +26,21 @@ def _norm_cell(v):
     return v
 
 
-def normalise(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+def _is_float_col(values: list) -> bool:
+    return any(isinstance(v, (float, np.floating)) for v in values)
+
+
+def normalise(df: pd.DataFrame, cols: list[str], approx_cols: set[str] | None = None) -> pd.DataFrame:
     out = pd.DataFrame({c: pd.Series([_norm_cell(v) for v in df[c].tolist()], dtype=object) for c in cols})
     def sort_key(v):
         if isinstance(v, (float, np.floating)):
             return f"{float(v):.6e}"
         return str(v)
 
-    exact = [c for c in cols if not any(isinstance(v, (float, np.floating)) for v in out[c].tolist())]
-    approx = [c for c in cols if c not in exact]
+    if approx_cols is None:
+        approx_cols = {c for c in cols if _is_float_col(out[c].tolist())}
+    exact = [c for c in cols if c not in approx_cols]
+    approx = [c for c in cols if c in approx_cols]
     ordered = exact + approx
     key = {c: np.array([sort_key(v) for v in out[c].tolist()], dtype=object) for c in ordered}
     order = np.lexsort([key[c] for c in reversed(ordered)]) if cols else np.arange(len(out))
@@ -49,7 +55,8 @@ def mismatches(a: pd.DataFrame, b: pd.DataFrame, rel: float = 1e-9, abs_tol: flo
         return [f"columns missing from expected: {missing}"]
     if len(a) != len(b):
         return [f"row counts differ: {len(a)} vs {len(b)}"]
-    na, nb = normalise(a, cols), normalise(b[cols], cols)
+    approx = {c for c in cols if _is_float_col(a[c].tolist()) or _is_float_col(b[c].tolist())}
+    na, nb = normalise(a, cols, approx), normalise(b[cols], cols, approx)
     problems = []
     for c in cols:
         x, y = na[c].tolist(), nb[c].tolist()
