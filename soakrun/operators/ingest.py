@@ -19,6 +19,7 @@ from soakrun.operators.blocks import block_of, number_rows
 from soakrun.operators.logs import group_means, refusal, unprocessed
 from soakrun.operators.outliers import median_test
 from soakrun.operators.series import STORED
+from soakrun.session import materialize
 
 MEDIAN_WIDTH = 20
 MEDIAN_THRESHOLD = 5.0
@@ -81,7 +82,8 @@ def ingest_rows(
     """The master rows one ingest run appends, and the files it accepts."""
     acc = accepted_files(files, ledger)
     tested = cleaned_lines(lines, acc, block)
-    kept = tested.filter(F.col("verdict") == "kept")
+    # numbering reads the kept lines twice (piece counts and rows)
+    kept = materialize(tested.filter(F.col("verdict") == "kept"))
     rows = number_kept(kept, acc, master, ["file_name", "file_id"], block)
     return rows, acc
 

@@ -34,7 +34,7 @@ def master_series(samples: DataFrame, block: int) -> DataFrame:
         "source_file",
         "time",
         *[clean_reading(c).alias(c) for c in TEMPS],
-    ).withColumn("_iblk", block_of(F.col("index_sample"), block))
+    ).withColumn("_iblk", F.coalesce(block_of(F.col("index_sample"), block), F.lit(-1).cast("long")))
     order = [
         F.col("index_sample"),
         F.col("source_file").asc_nulls_last(),
@@ -54,5 +54,6 @@ def master_series(samples: DataFrame, block: int) -> DataFrame:
     counts = df.groupBy("rig_id", "_iblk").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("rig_id").orderBy("_iblk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("rig_id", "_iblk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # _iblk is never NULL, so both branches read one and the same shuffle
     out = df.join(offsets, ["rig_id", "_iblk"]).withColumn("seq", F.col("_off") + F.col("_local") - 1)
     return out.select(*SERIES)

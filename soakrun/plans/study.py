@@ -168,12 +168,16 @@ def paired_ttest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phase_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Indoor study: describe and t-test of every phase and treated specimen."""
+    """Indoor study: describe and t-test of every phase and treated specimen,
+    from one aggregation of the group rows."""
     wb, rows, channels, phases = _tables(spark, folder)
-    g = S.groups(wb, rows, channels, phases).filter(F.col("site") == "indoor")
-    d = _describe(wb, rows, channels, phases).select(*GROUP, *DESCRIBE_COLUMNS)
-    t = _ttest(wb, rows, channels, phases).select(*GROUP, "t", "p")
-    out = g.join(d, GROUP, "inner").join(t, GROUP, "inner")
+    indoor = wb.filter(F.col("site") == "indoor")
+    data = S.group_rows(indoor, rows, channels, phases).join(indoor.select("workbook_id"), S.WB, "left_semi")
+    stats = unpack_quartiles(
+        data.groupBy(*GROUP).agg(*describe_aggs(), F.stddev_samp("d").alias("sd"))
+    ).withColumns(ttest_columns())
+    g = S.groups(indoor, rows, channels, phases)
+    out = g.join(stats, GROUP, "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     return out.select("workbook_id", "phase", "current_a", "label", *DESCRIBE_COLUMNS, "t", "p")
 
 
