@@ -19,7 +19,6 @@ from soakrun.operators.blocks import block_of, number_rows
 from soakrun.operators.logs import group_means, refusal, unprocessed
 from soakrun.operators.outliers import median_test
 from soakrun.operators.series import STORED
-from soakrun.session import materialize
 
 MEDIAN_WIDTH = 20
 MEDIAN_THRESHOLD = 5.0
@@ -78,14 +77,15 @@ def number_kept(
 
 def ingest_rows(
     files: DataFrame, lines: DataFrame, ledger: DataFrame, master: DataFrame, block: int
-) -> tuple[DataFrame, DataFrame]:
-    """The master rows one ingest run appends, and the files it accepts."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The master rows one ingest run appends, the files it accepts, and the
+    kept lines the rows are numbered from (read twice by the numbering, so
+    callers keep it in memory while they use the rows)."""
     acc = accepted_files(files, ledger)
     tested = cleaned_lines(lines, acc, block)
-    # numbering reads the kept lines twice (piece counts and rows)
-    kept = materialize(tested.filter(F.col("verdict") == "kept"))
+    kept = tested.filter(F.col("verdict") == "kept")
     rows = number_kept(kept, acc, master, ["file_name", "file_id"], block)
-    return rows, acc
+    return rows, acc, kept
 
 
 def file_report(acc: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:

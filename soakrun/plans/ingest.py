@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from soakrun.operators import ingest as I
 from soakrun.operators.series import master_series
 from soakrun.plans.plateaus import report_a
-from soakrun.session import block_rows, run_dir
+from soakrun.session import block_rows, persisted, run_dir
 from soakrun.sources.warehouse import Warehouse, batch_id
 
 
@@ -29,14 +29,15 @@ def ingest_once(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: Dat
     the same inputs appends nothing."""
     ledger = wh.ledger(spark)
     master = wh.master(spark)
-    rows, acc = I.ingest_rows(files, lines, ledger, master, block_rows(spark))
+    rows, acc, kept = I.ingest_rows(files, lines, ledger, master, block_rows(spark))
     acc = acc.select("rig_id", "file_id", "file_name")
     rejected = I.rejected_files(files, ledger)
     batch = batch_id(acc)
     n_files = int(batch[1:].split("x")[0])
     if n_files == 0:
         return IngestOutcome(batch, 0, wh.batch_rows(spark, batch))
-    wh.append(batch, rows, acc, rejected)
+    with persisted(kept):
+        wh.append(batch, rows, acc, rejected)
     return IngestOutcome(batch, n_files, wh.batch_rows(spark, batch))
 
 
@@ -45,10 +46,7 @@ def report_after_ingest(spark: SparkSession, wh: Warehouse, files: DataFrame, li
     master table and write it as a new report version."""
     ingest_once(spark, wh, files, lines)
     s = master_series(wh.master(spark), block_rows(spark))
-    report = report_a(spark, s)
-    out = run_dir(spark, "plateau_report")
-    report.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select(
+    return report_a(spark, s).select(
         "rig_id", "segment_id", "bare_mean", "coated_mean", "cooling_pct", "avg_gap", "max_gap"
     )
 

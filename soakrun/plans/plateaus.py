@@ -13,10 +13,10 @@ from soakrun.operators.plateaus import (
     LIVE_REPORT,
     NOTEBOOK,
     Detector,
+    accepted,
     number_by_start,
     run_table,
     segment_rows,
-    segments,
     series_max,
     smoothing_pre,
     trend_flags as flags_op,
@@ -25,7 +25,7 @@ from soakrun.operators.plateaus import (
 from soakrun.operators.series import KEYS, TEMPS
 from soakrun.operators.windows import centred_reach, rolling_median_block, trailing_mean, trailing_mean_reach
 from soakrun.plans.common import over_series, series
-from soakrun.session import block_rows, materialize
+from soakrun.session import block_rows, persisted, written
 
 REPORT_SMOOTH = 120
 MASK_WIDTH = 30
@@ -46,51 +46,62 @@ def trend_flags(spark: SparkSession, folder: str) -> DataFrame:
     return f.select("rig_id", "index_sample", "g", "stable", "rising")
 
 
-def _default_runs(spark: SparkSession, folder: str) -> DataFrame:
+def _default_runs(spark: SparkSession, folder: str, finish) -> DataFrame:
     s = series(spark, folder)
     block = block_rows(spark)
-    rows = with_runs(materialize(flags_op(s, KEYS, "seq", "coated_a_temp", DEFAULTS, block)), KEYS, "seq")
-    runs = run_table(rows, KEYS, "seq", "coated_a_temp")
-    return number_by_start(runs, KEYS, "run_no", block)
+    flags = flags_op(s, KEYS, "seq", "coated_a_temp", DEFAULTS, block)
+    with persisted(flags):
+        rows = with_runs(flags, KEYS, "seq")
+        runs = number_by_start(run_table(rows, KEYS, "seq", "coated_a_temp"), KEYS, "run_no", block)
+        return written(spark, finish(runs), "stable_runs")
 
 
 def stable_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal runs of consecutive stable samples per rig (no length filter)."""
-    return _default_runs(spark, folder).select("rig_id", "run_no", "first_index", "last_index", "n_rows")
+    return _default_runs(spark, folder, lambda r: r.select("rig_id", "run_no", "first_index", "last_index", "n_rows"))
 
 
 def recent_rise(spark: SparkSession, folder: str) -> DataFrame:
     """Per stable run: whether a rising sample lies within 600 before its start."""
-    runs = _default_runs(spark, folder)
     lo = F.greatest(F.col("run_start") - F.lit(DEFAULTS.lookback), F.lit(0))
-    return runs.select(
+    return _default_runs(spark, folder, lambda r: r.select(
         "rig_id", "run_no",
         F.coalesce(F.col("rise_pos") >= lo, F.lit(False)).alias("had_rise"),
         F.col("rise_index").alias("last_rise_index"),
-    )
+    ))
 
 
-def _segments_on(spark: SparkSession, folder: str, det: Detector) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _on_segments(spark: SparkSession, folder: str, det: Detector, finish, purpose: str, col: str = "coated_a_temp",
+                 pre=None) -> DataFrame:
+    """Detect segments, keeping the flagged series in memory while ``finish``
+    (rows, segs) builds the result; the result is written and returned."""
     s = series(spark, folder)
-    rows, segs = segments(s, KEYS, "seq", "coated_a_temp", det, block_rows(spark))
-    return s, rows, segs
+    block = block_rows(spark)
+    flags = flags_op(s, KEYS, "seq", col, det, block, pre)
+    with persisted(flags):
+        rows = with_runs(flags, KEYS, "seq")
+        segs = number_by_start(accepted(run_table(rows, KEYS, "seq", col), det), KEYS, "segment_id", block)
+        return written(spark, finish(rows, segs), purpose)
 
 
 def stable_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Plateaus after a heat-up on coated_a with the live report's settings."""
-    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
-    return _segment_output(segs, series_max(rows, KEYS, "coated_a_temp"))
+    return _on_segments(spark, folder, LIVE_REPORT,
+                        lambda rows, segs: _segment_output(segs, series_max(rows, KEYS, "coated_a_temp")), "stable_segments")
 
 
 def stable_segments_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """Plateaus with the notebook detector (trailing gradient, no drift test)."""
-    _, rows, segs = _segments_on(spark, folder, NOTEBOOK)
-    return _segment_output(segs, series_max(rows, KEYS, "coated_a_temp"))
+    return _on_segments(spark, folder, NOTEBOOK,
+                        lambda rows, segs: _segment_output(segs, series_max(rows, KEYS, "coated_a_temp")), "stable_segments")
 
 
 def segment_annotation(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample with its plateau id and the start / end marker columns."""
-    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
+    return _on_segments(spark, folder, LIVE_REPORT, _annotate, "segment_annotation")
+
+
+def _annotate(rows: DataFrame, segs: DataFrame) -> DataFrame:
     marker = series_max(rows, KEYS, "coated_a_temp")
     ids = segs.join(marker, KEYS, "left").select(*KEYS, "run_start", "segment_id", "run_end", "marker")
     out = rows.drop(BLK).join(ids, [*KEYS, "run_start"], "left")
@@ -105,7 +116,10 @@ def segment_annotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Two rows per plateau (start and end) with clock, reading and marker."""
-    _, rows, segs = _segments_on(spark, folder, LIVE_REPORT)
+    return _on_segments(spark, folder, LIVE_REPORT, _markers, "segment_markers")
+
+
+def _markers(rows: DataFrame, segs: DataFrame) -> DataFrame:
     marker = series_max(rows, KEYS, "coated_a_temp")
     ends = segs.select(
         *KEYS, "segment_id",
@@ -120,10 +134,7 @@ def segment_markers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _report(spark: SparkSession, folder: str, coated: str, bare: str, with_cooling: bool, s: DataFrame | None = None) -> DataFrame:
-    s = series(spark, folder) if s is None else s
-    pre = smoothing_pre(TEMPS, REPORT_SMOOTH)
-    rows, segs = segments(s, KEYS, "seq", coated, LIVE_REPORT, block_rows(spark), pre)
+def _report_rows(rows: DataFrame, segs: DataFrame, coated: str, bare: str, with_cooling: bool) -> DataFrame:
     seg = segment_rows(rows, segs, KEYS)
     gap = F.abs(F.col(bare) - F.col(coated))
     aggs = [F.avg(bare).alias("bare_mean"), F.avg(coated).alias("coated_mean")]
@@ -133,6 +144,16 @@ def _report(spark: SparkSession, folder: str, coated: str, bare: str, with_cooli
     return seg.groupBy(*KEYS, "segment_id").agg(*aggs)
 
 
+def _report(spark: SparkSession, folder: str, coated: str, bare: str, with_cooling: bool, s: DataFrame | None = None) -> DataFrame:
+    s = series(spark, folder) if s is None else s
+    block = block_rows(spark)
+    flags = flags_op(s, KEYS, "seq", coated, LIVE_REPORT, block, smoothing_pre(TEMPS, REPORT_SMOOTH))
+    with persisted(flags):
+        rows = with_runs(flags, KEYS, "seq")
+        segs = number_by_start(accepted(run_table(rows, KEYS, "seq", coated), LIVE_REPORT), KEYS, "segment_id", block)
+        return written(spark, _report_rows(rows, segs, coated, bare, with_cooling), "plateau_report")
+
+
 def report_a(spark: SparkSession, s: DataFrame) -> DataFrame:
     """The first live report table over an already built series."""
     return _report(spark, "", "coated_a_temp", "bare_a_temp", True, s)
@@ -151,14 +172,11 @@ def plateau_report_b(spark: SparkSession, folder: str) -> DataFrame:
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rig: series rows and plateau counts on each coated channel."""
     s = series(spark, folder)
-    block = block_rows(spark)
-    pre = smoothing_pre(TEMPS, REPORT_SMOOTH)
     n = s.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("samples"))
-    counts = []
-    for coated, out in (("coated_a_temp", "segments_a"), ("coated_b_temp", "segments_b")):
-        _, segs = segments(s, KEYS, "seq", coated, LIVE_REPORT, block, pre)
-        counts.append(segs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(out)))
-    a, b = counts
+    a = _report(spark, folder, "coated_a_temp", "bare_a_temp", True, s).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("segments_a"))
+    b = _report(spark, folder, "coated_b_temp", "bare_b_temp", False, s).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("segments_b"))
     return n.join(a, KEYS, "left").join(b, KEYS, "left").select(
         "rig_id", "samples", F.coalesce("segments_a", F.lit(0)).alias("segments_a"),
         F.coalesce("segments_b", F.lit(0)).alias("segments_b"),
@@ -182,14 +200,14 @@ def _mask_then_smooth():
 
 def notebook_plateau_study(spark: SparkSession, folder: str) -> DataFrame:
     """Mask outliers, smooth over 30, then find plateaus with the notebook detector."""
-    s = series(spark, folder)
-    block = block_rows(spark)
-    rows, segs = segments(s, KEYS, "seq", "coated_a_temp", NOTEBOOK, block, _mask_then_smooth())
-    marker = rows.groupBy(*KEYS).agg(F.max("coated_a_temp").alias("marker"))
-    return segs.join(marker, KEYS, "left").select(
-        "rig_id", "segment_id", "first_index", "last_index", "n_rows",
-        F.col("first_time").alias("start_time"), F.col("last_time").alias("end_time"), "marker",
-    )
+    def finish(rows: DataFrame, segs: DataFrame) -> DataFrame:
+        marker = rows.groupBy(*KEYS).agg(F.max("coated_a_temp").alias("marker"))
+        return segs.join(marker, KEYS, "left").select(
+            "rig_id", "segment_id", "first_index", "last_index", "n_rows",
+            F.col("first_time").alias("start_time"), F.col("last_time").alias("end_time"), "marker",
+        )
+
+    return _on_segments(spark, folder, NOTEBOOK, finish, "notebook_plateau_study", pre=_mask_then_smooth())
 
 
 # ---------------------------------------------------------------- SQL oracles

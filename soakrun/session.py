@@ -50,13 +50,33 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/soakrun/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut the lineage of a frame that several branches of a plan read.
 
-    The rows are written once to the session's checkpoint folder (shared by
-    the cluster), so each branch reads them back instead of recomputing the
-    shuffles and windows that produced them, and a lost executor does not
-    force a recomputation from the raw tables.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+class persisted:
+    """Keep a frame that several branches of a job read in memory (spilling
+    to disk) for the duration of a ``with`` block, then release it."""
+
+    def __init__(self, *frames):
+        self.frames = frames
+
+    def __enter__(self):
+        from pyspark import StorageLevel
+
+        for f in self.frames:
+            f.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.frames[0] if len(self.frames) == 1 else self.frames
+
+    def __exit__(self, *exc):
+        for f in self.frames:
+            f.unpersist()
+        return False
+
+
+def written(spark: SparkSession, df, purpose: str):
+    """Write a job's result below the shared folder and return it read back.
+
+    Jobs that keep an intermediate frame in memory finish their work here,
+    so the frame can be released and the returned result does not depend on
+    it (nor on its lineage)."""
+    path = run_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from soakrun.operators.ingest import cleaned_lines, number_kept
 from soakrun.operators.logs import MASTER_NAME, SMOOTHED_SUFFIX, name_checks, refusal
-from soakrun.session import block_rows, materialize
+from soakrun.session import block_rows, persisted
 from soakrun.sources.warehouse import Warehouse
 
 FILES_SCHEMA = StructType([
@@ -51,9 +51,10 @@ def process_batch(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch: D
     acc = checked.filter(F.col("reason").isNull()).drop("reason")
     rej = checked.filter(F.col("reason").isNotNull()).select("rig_id", "file_id", "file_name", "reason")
     block = block_rows(spark)
-    kept = materialize(cleaned_lines(lines, acc, block).filter(F.col("verdict") == "kept"))
+    kept = cleaned_lines(lines, acc, block).filter(F.col("verdict") == "kept")
     rows = number_kept(kept, acc, wh.master(spark), ARRIVAL, block)
-    wh.append(bid, rows, acc.select("rig_id", "file_name"), rej)
+    with persisted(kept):
+        wh.append(bid, rows, acc.select("rig_id", "file_name"), rej)
 
 
 def run_ingest_stream(

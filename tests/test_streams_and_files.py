@@ -79,7 +79,7 @@ def test_ingest_commits_once_and_recovers(spark, data_dir):
     wh = _warehouse(spark, folder)
     base = wh.master(spark).count()
     # a run stopped after writing rows but before the ledger: the rows are never read
-    rows, acc = I.ingest_rows(files, lines, wh.ledger(spark), wh.master(spark), 1 << 16)
+    rows, acc, _ = I.ingest_rows(files, lines, wh.ledger(spark), wh.master(spark), 1 << 16)
     wh._write(rows, "master", "bcrashed", "aorphan", MASTER_SCHEMA)
     assert wh.master(spark).count() == base
     first = J.ingest_once(spark, wh, files, lines)
