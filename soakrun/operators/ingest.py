@@ -83,7 +83,7 @@ def ingest_rows(
     callers keep it in memory while they use the rows)."""
     acc = accepted_files(files, ledger)
     tested = cleaned_lines(lines, acc, block)
-    kept = tested.filter(F.col("verdict") == "kept")
+    kept = tested.filter(F.col("outcome") == "kept")
     rows = number_kept(kept, acc, master, ["file_name", "file_id"], block)
     return rows, acc, kept
 

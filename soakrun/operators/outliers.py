@@ -14,7 +14,7 @@ from soakrun.operators.windows import centred_reach, check_width, rolling_median
 def median_test(
     df: DataFrame, keys: Sequence[str], pos: str, col: str, width: int, threshold: float, block: int
 ) -> DataFrame:
-    """Add ``rolling_median`` of ``col`` and ``verdict``: 'kept' when the
+    """Add ``rolling_median`` of ``col`` and ``outcome``: 'kept' when the
     reading is present and strictly within ``threshold`` of the median,
     'missing' when the reading is NULL, else 'outlier'."""
     check_width(width)
@@ -25,12 +25,12 @@ def median_test(
 
     out = blocked(df, keys, pos, block, before, after, fn).drop(BLK)
     x = F.col(col)
-    verdict = (
+    outcome = (
         F.when(x.isNull(), F.lit("missing"))
         .when(F.abs(x - F.col("rolling_median")) < F.lit(threshold), F.lit("kept"))
         .otherwise(F.lit("outlier"))
     )
-    return out.withColumn("verdict", verdict)
+    return out.withColumn("outcome", outcome)
 
 
 def mask_outliers(

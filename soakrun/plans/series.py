@@ -88,7 +88,7 @@ def _median_tested(spark: SparkSession, folder: str) -> DataFrame:
 def drop_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Series rows whose coated_b is present and within 5 of its rolling median."""
     t = _median_tested(spark, folder)
-    return t.filter(F.col("verdict") == "kept").select("rig_id", "index_sample", "seq", *TEMPS)
+    return t.filter(F.col("outcome") == "kept").select("rig_id", "index_sample", "seq", *TEMPS)
 
 
 _MEDIAN_CTE = over_series(
@@ -105,8 +105,8 @@ DROP_OUTLIERS_SQL = (
 def removed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Series rows that outlier removal drops, with the reason."""
     t = _median_tested(spark, folder)
-    return t.filter(F.col("verdict") != "kept").select(
-        "rig_id", "index_sample", "coated_b_temp", "rolling_median", F.col("verdict").alias("reason")
+    return t.filter(F.col("outcome") != "kept").select(
+        "rig_id", "index_sample", "coated_b_temp", "rolling_median", F.col("outcome").alias("reason")
     )
 
 
@@ -122,9 +122,9 @@ def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _median_tested(spark, folder)
     return t.groupBy("rig_id").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.count_if(F.col("verdict") == "outlier").alias("outliers"),
-        F.count_if(F.col("verdict") == "missing").alias("missing"),
-        F.count_if(F.col("verdict") == "kept").alias("kept"),
+        F.count_if(F.col("outcome") == "outlier").alias("outliers"),
+        F.count_if(F.col("outcome") == "missing").alias("missing"),
+        F.count_if(F.col("outcome") == "kept").alias("kept"),
     )
 
 

@@ -51,7 +51,7 @@ def process_batch(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch: D
     acc = checked.filter(F.col("reason").isNull()).drop("reason")
     rej = checked.filter(F.col("reason").isNotNull()).select("rig_id", "file_id", "file_name", "reason")
     block = block_rows(spark)
-    kept = cleaned_lines(lines, acc, block).filter(F.col("verdict") == "kept")
+    kept = cleaned_lines(lines, acc, block).filter(F.col("outcome") == "kept")
     rows = number_kept(kept, acc, wh.master(spark), ARRIVAL, block)
     with persisted(kept):
         wh.append(bid, rows, acc.select("rig_id", "file_name"), rej)

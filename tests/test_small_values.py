@@ -41,9 +41,9 @@ def test_rolling_median_even_width(spark, block):
 def test_outlier_drop_and_mask(spark, block):
     s = series_of(spark, [10, 11, 50, 12, None, 13])
     t = median_test(s, ["k"], "seq", "x", 4, 5.0, block)
-    verdict = {r["seq"]: r["verdict"] for r in t.collect()}
-    assert [i for i, v in sorted(verdict.items()) if v == "kept"] == [0, 1, 3, 5]
-    assert sum(v == "outlier" for v in verdict.values()) == 1
+    outcome = {r["seq"]: r["outcome"] for r in t.collect()}
+    assert [i for i, v in sorted(outcome.items()) if v == "kept"] == [0, 1, 3, 5]
+    assert sum(v == "outlier" for v in outcome.values()) == 1
     m = mask_outliers(s, ["k"], "seq", ["x"], 4, 5.0, block)
     assert column(m) == [10, 11, None, 12, None, 13]
 
@@ -51,7 +51,7 @@ def test_outlier_drop_and_mask(spark, block):
 def test_outlier_at_exact_threshold(spark):
     s = series_of(spark, [0.0, 0.0, 5.0, 0.0, 0.0])
     t = median_test(s, ["k"], "seq", "x", 5, 5.0, 2)
-    assert {r["seq"]: r["verdict"] for r in t.collect()}[2] == "outlier"
+    assert {r["seq"]: r["outcome"] for r in t.collect()}[2] == "outlier"
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])
