@@ -21,6 +21,7 @@ from soakrun.operators.windows import (
     first_difference,
     trailing_mean,
     trailing_mean_reach,
+    trailing_means,
 )
 
 
@@ -81,9 +82,7 @@ def smoothing_pre(cols: Sequence[str], width: int) -> tuple[Pre, tuple[int, int]
     check_width(width)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        for c in cols:
-            h = trailing_mean(h, c, base, width, c)
-        return h
+        return trailing_means(h, cols, base, width, cols)
 
     return pre, trailing_mean_reach(width)
 

@@ -80,6 +80,27 @@ def trailing_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str)
     return h.withColumn(out, mean).drop(s, n)
 
 
+def trailing_means(h: DataFrame, cols: Sequence[str], base: WindowSpec, width: int, outs: Sequence[str]) -> DataFrame:
+    """:func:`trailing_mean` for several columns at once: all running sums in
+    one window pass, all lagged sums in the next."""
+    check_width(width)
+    sums = {}
+    for c, o in zip(cols, outs):
+        rs, rn = _running(F.col(c), base)
+        sums[f"_s_{o}"], sums[f"_n_{o}"] = rs, rn
+    h = h.withColumns(sums)
+    zero = F.lit(0).cast(SUM_TYPE)
+    lags = {}
+    for o in outs:
+        lags[f"_ls_{o}"] = F.coalesce(F.lag(f"_s_{o}", width).over(base), zero)
+        lags[f"_ln_{o}"] = F.coalesce(F.lag(f"_n_{o}", width).over(base), F.lit(0))
+    h = h.withColumns(lags)
+    h = h.withColumns({
+        o: _frame_mean(F.col(f"_s_{o}"), F.col(f"_ls_{o}"), F.col(f"_n_{o}"), F.col(f"_ln_{o}")) for o in outs
+    })
+    return h.drop(*sums, *lags)
+
+
 def centred_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str) -> DataFrame:
     """Add ``out`` = mean of the non-NULL values of ``c`` over the centred
     frame i-floor(w/2)..i+floor((w-1)/2), truncated at the series ends."""
@@ -167,9 +188,7 @@ def moving_average(
     check_width(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        for c in cols:
-            h = trailing_mean(h, c, base, width, c)
-        return h
+        return trailing_means(h, cols, base, width, cols)
 
     return blocked(df, keys, pos, block, *trailing_mean_reach(width), fn).drop(BLK)
 

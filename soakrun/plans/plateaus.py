@@ -23,7 +23,7 @@ from soakrun.operators.plateaus import (
     with_runs,
 )
 from soakrun.operators.series import KEYS, TEMPS
-from soakrun.operators.windows import centred_reach, rolling_median_block, trailing_mean, trailing_mean_reach
+from soakrun.operators.windows import centred_reach, rolling_median_block, trailing_mean_reach, trailing_means
 from soakrun.plans.common import over_series, series
 from soakrun.session import block_rows, persisted, written
 
@@ -191,9 +191,7 @@ def _mask_then_smooth():
         h = rolling_median_block(h, KEYS, "seq", TEMPS, MASK_WIDTH, meds)
         h = h.withColumns({c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(MASK_THRESHOLD), F.col(c)) for c in TEMPS})
         h = h.drop(*meds)
-        for c in TEMPS:
-            h = trailing_mean(h, c, base, NOTEBOOK_SMOOTH, c)
-        return h
+        return trailing_means(h, TEMPS, base, NOTEBOOK_SMOOTH, TEMPS)
 
     return pre, (mb + trailing_mean_reach(NOTEBOOK_SMOOTH)[0], ma)
 
