@@ -142,8 +142,13 @@ def near_duplicates(
     filed = filled.select("set_id", F.explode("keys").alias("key"))
     meeting = filed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
     meeting = written(spark, meeting.where("a != last").select("key", "a"), "shared-keys")
-    met = filed.join(meeting, "key").where("a != set_id").select("a", F.col("set_id").alias("b"))
-    clusters = components(spark, met.distinct()).select(
+    met = filed.join(meeting, "key").groupBy("set_id").agg(F.collect_set("a").alias("met"))
+    # A set and all it met are linked through the smallest of them. In a large
+    # group most sets then share the same few links.
+    least = F.array_min("met")
+    others = F.array_remove(F.array_union("met", F.array("set_id")), least)
+    stars = met.select(least.alias("a"), F.explode(others).alias("b")).distinct()
+    clusters = components(spark, stars).select(
         F.col("node").alias("set_id"), F.col("root").alias("cluster")
     )
 
