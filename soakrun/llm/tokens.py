@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 END_ID = 1
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
