@@ -25,16 +25,19 @@ class IngestOutcome:
 def ingest_once(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: DataFrame) -> IngestOutcome:
     """One ingest run: new accepted files of every rig become master rows
     numbered after the rig's stored samples; rows are committed before the
-    ledger; refused files are recorded with their reason. Rerunning over
+    ledger; refused files are recorded with their reason, once each and also
+    when no file is accepted. Rerunning over
     the same inputs appends nothing."""
     ledger = wh.ledger(spark)
     master = wh.master(spark)
     rows, acc, kept = I.ingest_rows(files, lines, ledger, master, block_rows(spark))
     acc = acc.select("rig_id", "file_id", "file_name")
-    rejected = I.rejected_files(files, ledger)
-    batch = batch_id(acc)
-    n_files = int(batch[1:].split("x")[0])
-    if n_files == 0:
+    recorded = wh.rejected(spark).select("rig_id", "file_id")
+    rejected = I.rejected_files(files, ledger).join(recorded, ["rig_id", "file_id"], "left_anti")
+    keys = ["rig_id", "file_id", "file_name"]
+    batch = batch_id(acc.select(keys).union(rejected.select(keys)))
+    n_files = acc.count()
+    if batch.startswith("b0x"):
         return IngestOutcome(batch, 0, wh.batch_rows(spark, batch))
     with persisted(kept):
         wh.append(batch, rows, acc, rejected)

@@ -333,6 +333,7 @@ def live_plateau_report(spark: SparkSession, folder: str) -> DataFrame:
     """The plateau report kept current while the master table is read as a
     stream; the final report over the whole table."""
     from soakrun.session import run_dir
+    from soakrun.sources.tables import stream_path
     from soakrun.streaming.live_report import run_live_report
 
-    return run_live_report(spark, folder, run_dir(spark, "live_plateau_report"), name_glob="master_samples.parquet")
+    return run_live_report(spark, stream_path(folder, "master_samples"), run_dir(spark, "live_plateau_report"))

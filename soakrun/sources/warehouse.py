@@ -2,11 +2,11 @@
 Parquet batches.
 
 Every write goes to a fresh folder ``batch=<id>/attempt=<id>`` and nothing
-is ever overwritten or deleted. A batch counts once the ledger records its
-attempt: rows are written first and the ledger after them, so a run stopped
-between the two leaves an attempt nobody reads, and the rerun (same files,
-same batch id) writes a new attempt and commits that one. A batch id the
-ledger already holds is never written again.
+is ever overwritten or deleted. A batch counts once a commit record names its
+attempt: that record is written after the batch's rows, ledger entries and
+refused files, so a run stopped before it leaves an attempt nobody reads, and
+the rerun (same files, same batch id) writes a new attempt and commits that
+one. A committed batch id is never written again.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ REJECT_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("reason", StringType()),
 ])
+COMMIT_SCHEMA = StructType([StructField("committed_at", TimestampNTZType())])
 PARTS = [StructField("batch", StringType()), StructField("attempt", StringType())]
 
 
@@ -66,11 +67,17 @@ class Warehouse:
         )
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        """Committed (batch, attempt) pairs."""
-        return self._read(spark, "ledger", LEDGER_SCHEMA).select("batch", "attempt").distinct()
+        """Committed (batch, attempt) pairs: those with a commit record, which
+        is written last and for every batch, also one without accepted files."""
+        return self._read(spark, "commits", COMMIT_SCHEMA).select("batch", "attempt").distinct()
+
+    def _commit(self, spark: SparkSession, batch: str, attempt: str) -> None:
+        record = spark.range(1).select(F.localtimestamp().alias("committed_at"))
+        self._write(record, "commits", batch, attempt, COMMIT_SCHEMA)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "ledger", LEDGER_SCHEMA).drop("attempt")
+        entries = self._read(spark, "ledger", LEDGER_SCHEMA)
+        return entries.join(self.commits(spark), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def master(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
         """Rows of committed batches, as stored (repeats kept)."""
@@ -78,7 +85,9 @@ class Warehouse:
         return rows.drop("attempt") if with_batch else rows.drop("batch", "attempt")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "rejected", REJECT_SCHEMA)
+        """Refused files of committed batches, each with its reason."""
+        rows = self._read(spark, "rejected", REJECT_SCHEMA)
+        return rows.join(self.commits(spark), ["batch", "attempt"], "left_semi")
 
     def is_committed(self, spark: SparkSession, batch: str) -> bool:
         return bool(self.commits(spark).filter(F.col("batch") == batch).limit(1).count())
@@ -89,12 +98,13 @@ class Warehouse:
         self._write(ledger_rows, "ledger", BASE, BASE, LEDGER_SCHEMA)
         spark = master_rows.sparkSession
         self._write(spark.createDataFrame([], REJECT_SCHEMA), "rejected", BASE, BASE, REJECT_SCHEMA)
+        self._commit(spark, BASE, BASE)
 
     def append(
         self, batch: str, rows: DataFrame, files: DataFrame, rejected: DataFrame | None = None
     ) -> str | None:
-        """Commit one batch: its master rows, then its ledger entries
-        (``files``: rig_id, file_name). Returns the attempt id, or None when
+        """Commit one batch: its refused files, master rows and ledger entries
+        (``files``: rig_id, file_name), then its commit record. Returns the attempt id, or None when
         the batch was already committed and nothing was written."""
         spark = rows.sparkSession
         if self.is_committed(spark, batch):
@@ -105,6 +115,7 @@ class Warehouse:
         self._write(rows, "master", batch, attempt, MASTER_SCHEMA)
         entries = files.select("rig_id", "file_name").withColumn("committed_at", F.localtimestamp())
         self._write(entries, "ledger", batch, attempt, LEDGER_SCHEMA)
+        self._commit(spark, batch, attempt)
         return attempt
 
     def batch_rows(self, spark: SparkSession, batch: str) -> DataFrame:

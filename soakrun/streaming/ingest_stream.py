@@ -44,8 +44,7 @@ def process_batch(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch: D
     bid = f"s{epoch}"
     if wh.is_committed(spark, bid):
         return
-    committed = wh.commits(spark)
-    refused = wh.rejected(spark).join(committed, ["batch", "attempt"], "left_semi").select("rig_id", "file_name")
+    refused = wh.rejected(spark).select("rig_id", "file_name")
     done = wh.ledger(spark).select("rig_id", "file_name").unionByName(refused).distinct()
     checked = refusal(name_checks(first_arrivals(batch, done)))
     acc = checked.filter(F.col("reason").isNull()).drop("reason")

@@ -22,7 +22,7 @@ from soakrun.plans import ingest as J
 from soakrun.session import run_dir
 from soakrun.sources.tables import table
 from soakrun.plans.files import LOG_INGEST_ROWS_SQL
-from soakrun.sources.warehouse import MASTER_SCHEMA, Warehouse
+from soakrun.sources.warehouse import LEDGER_SCHEMA, MASTER_SCHEMA, Warehouse
 from soakrun.sources.workbooks import decode_headers, decode_rows
 from soakrun.streaming.ingest_stream import run_ingest_stream
 from soakrun.streaming.live_report import run_live_report
@@ -172,3 +172,26 @@ def test_plans_have_no_row_python(spark, data_dir, name):
     plan = getattr(mod, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "Window [" not in plan or "_blk" in plan or "_iblk" in plan or "rig_id" in plan
+
+
+@pytest.mark.parametrize("name,job", [("master_samples", plateaus.live_plateau_report), ("log_lines", shortlogs.spike_alert_stream)])
+def test_streams_read_a_table_of_many_files_like_one_file(spark, data_dir, name, job):
+    source = f"{data_dir}/sf0.001"
+    folder = run_dir(spark, "test-layout")
+    for other in {name, "log_files"}:
+        spark.read.parquet(f"{source}/{other}.parquet").repartition(5).write.parquet(f"{folder}/{other}.parquet")
+    rows = sorted(map(repr, job(spark, source).collect()))
+    assert rows and rows == sorted(map(repr, job(spark, folder).collect()))
+
+
+def test_refused_files_are_recorded_once_without_accepted_ones(spark, data_dir):
+    files = spark.read.parquet(f"{data_dir}/sf0.001/log_files.parquet")
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/log_lines.parquet")
+    wh = Warehouse(run_dir(spark, "test-refused"))
+    wh.create(spark.createDataFrame([], MASTER_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA))
+    refused = I.rejected_files(files, wh.ledger(spark)).select("file_id")
+    only_refused = files.join(refused, "file_id")
+    expected = refused.count()
+    for _ in range(2):
+        assert J.ingest_once(spark, wh, only_refused, lines).files_ingested == 0
+        assert expected and wh.rejected(spark).count() == expected
