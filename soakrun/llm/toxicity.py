@@ -53,10 +53,11 @@ class ExampleIndex:
         order = sorted(range(len(ids)), key=lambda i: (-toxic[i], vectors[i][0].tolist(), ids[i]))
         self.ids = [ids[i] for i in order]
         self.toxic, self.shares = toxic[order].astype(float), shares[order]
-        self.weights = np.zeros((terms, -(-len(ids) // BLOCK) * BLOCK), dtype=np.float32)
+        blocks = -(-len(ids) // BLOCK)
+        self.weights = np.zeros((terms, blocks * BLOCK), dtype=np.float32)
         for at, i in enumerate(order):
             self.weights[vectors[i][0], at] = vectors[i][1]
-        self.largest = self.weights.reshape(terms, -1, BLOCK).max(axis=2)
+        self.largest = self.weights.reshape(terms, blocks, BLOCK).max(axis=2)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term;
