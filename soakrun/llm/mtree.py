@@ -24,9 +24,10 @@ FAN_OUT = 16
 @dataclass
 class Node:
     """Children's routing vectors, radii and distances to this node's; or a page
-    of row numbers."""
+    of vectors with their ids."""
 
-    rows: np.ndarray | None = None
+    page: np.ndarray | None = None
+    ids: np.ndarray | None = None
     children: list[Node] = field(default_factory=list)
     routing: np.ndarray | None = None
     radius: np.ndarray | None = None
@@ -46,7 +47,7 @@ class MTree:
 
     def _build(self, rows: np.ndarray, parent: np.ndarray) -> Node:
         if len(rows) <= PAGE:
-            return Node(rows=rows)
+            return Node(page=self.vectors[rows], ids=self.ids[rows])
         points = self.points[rows]
         chosen = np.unique(points[:: len(rows) // FAN_OUT], axis=0)
         nearest = (points @ chosen.T * -2 + (chosen**2).sum(axis=1)).argmin(axis=1)
@@ -81,10 +82,13 @@ class MTree:
             nearest, _, node, distance = heapq.heappop(queue)
             if nearest > within():
                 break
-            if node.rows is not None:
-                scores, ids = self.vectors[node.rows] @ query, self.ids[node.rows]
-                keep = (scores >= worst) & (ids != without)
-                scores, ids = np.append(best_scores, scores[keep]), np.append(best_ids, ids[keep])
+            if node.page is not None:
+                scores = node.page @ query
+                keep = np.flatnonzero(scores >= worst)
+                keep = keep[node.ids[keep] != without]
+                if not len(keep):
+                    continue
+                scores, ids = np.append(best_scores, scores[keep]), np.append(best_ids, node.ids[keep])
                 top = np.lexsort((ids, -scores))[:k]
                 best_scores, best_ids = scores[top], ids[top]
                 worst = best_scores[-1] if len(top) == k else -np.inf
