@@ -14,15 +14,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from soakrun.operators.blocks import BLK, block_of, blocked, last_where_many, number_rows
-from soakrun.operators.windows import (
-    centred_mean,
-    centred_mean_reach,
-    check_width,
-    first_difference,
-    trailing_mean,
-    trailing_mean_reach,
-    trailing_means,
-)
+from soakrun.operators.windows import centred_reach, check_width, first_difference, frame_means, trailing_reach
 
 
 @dataclass(frozen=True)
@@ -47,11 +39,14 @@ class Detector:
     lookback: int = 600
     drift: float | None = 1.8
 
+    def gradient_reach(self) -> tuple[int, int]:
+        """Rows before and after a position that its gradient is averaged over."""
+        return (centred_reach if self.centred else trailing_reach)(self.gradient)
+
     def reach(self) -> tuple[int, int]:
         """Rows before and after a position that its flags depend on."""
-        gb, ga = centred_mean_reach(self.gradient) if self.centred else trailing_mean_reach(self.gradient)
-        sb, _ = trailing_mean_reach(self.smooth)
-        return sb + 1 + gb, ga
+        before, after = self.gradient_reach()
+        return trailing_reach(self.smooth)[0] + 1 + before, after
 
 
 # The live report's settings (applied after a 120-row trailing mean).
@@ -66,9 +61,9 @@ def add_trend(h: DataFrame, base: WindowSpec, col: str, det: Detector) -> DataFr
     """Add ``g``, ``stable`` and ``rising`` inside a blocked evaluation."""
     check_width(det.smooth)
     check_width(det.gradient)
-    h = trailing_mean(h, col, base, det.smooth, "_s")
+    h = frame_means(h, [col], base, trailing_reach(det.smooth), ["_s"])
     h = h.withColumn("_d", first_difference("_s", base))
-    h = (centred_mean if det.centred else trailing_mean)(h, "_d", base, det.gradient, "g")
+    h = frame_means(h, ["_d"], base, det.gradient_reach(), ["g"])
     return h.withColumn("stable", F.abs("g") < F.lit(det.stable)).withColumn(
         "rising", F.col("g") > F.lit(det.rise)
     ).drop("_s", "_d")
@@ -82,9 +77,9 @@ def smoothing_pre(cols: Sequence[str], width: int) -> tuple[Pre, tuple[int, int]
     check_width(width)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return trailing_means(h, cols, base, width, cols)
+        return frame_means(h, cols, base, trailing_reach(width), cols)
 
-    return pre, trailing_mean_reach(width)
+    return pre, trailing_reach(width)
 
 
 def trend_flags(
@@ -159,38 +154,25 @@ def number_by_start(df: DataFrame, keys: Sequence[str], out: str, block: int) ->
     return number_rows(df, keys, ["run_start"], ["_sblk"], out).drop("_sblk")
 
 
-def segments(
-    series: DataFrame, keys: Sequence[str], pos: str, col: str, det: Detector, block: int,
-    pre: tuple[Pre, tuple[int, int]] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Detect plateaus on ``col``.
-
-    Returns (rows, segs): ``rows`` is the flagged series with ``run_start``;
-    ``segs`` has one row per accepted segment with ``segment_id``,
-    ``run_start``, ``run_end``, ``first_index``, ``last_index``, ``n_rows``.
-    """
-    flags = trend_flags(series, keys, pos, col, det, block, pre)
-    rows = with_runs(flags, keys, pos)
-    segs = number_by_start(accepted(run_table(rows, keys, pos, col), det), keys, "segment_id", block)
-    return rows, segs
-
-
 def series_max(series: DataFrame, keys: Sequence[str], col: str, out: str = "marker") -> DataFrame:
     """Largest non-NULL value of ``col`` per series (the chart marker level)."""
     return series.groupBy(*keys).agg(F.max(col).alias(out))
 
 
-def segment_rows(rows: DataFrame, segs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of accepted segments, tagged with ``segment_id``."""
-    ids = segs.select(*keys, "run_start", "segment_id")
-    return rows.filter(F.col("stable")).join(ids, [*keys, "run_start"], "inner")
+def by_block(segs: DataFrame, block: int) -> DataFrame:
+    """Segments repeated for each block they cover, numbered in ``_blk``. Joined
+    on it, rows stay spread over tasks however long a segment is."""
+    blocks = F.sequence(block_of(F.col("run_start"), block), block_of(F.col("run_end"), block))
+    return segs.withColumn(BLK, F.explode(blocks))
 
 
-def drop_block(df: DataFrame) -> DataFrame:
-    return df.drop(BLK)
+def segment_rows(rows: DataFrame, segs: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
+    """Rows of accepted segments, tagged with ``segment_id``."""
+    ids = by_block(segs, block).select(*keys, BLK, "run_start", "segment_id")
+    return rows.filter(F.col("stable")).join(ids, [*keys, BLK, "run_start"], "inner")
 
 
 __all__ = [
     "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "Pre", "smoothing_pre", "trend_flags", "with_runs", "run_table",
-    "accepted", "number_by_start", "segments", "series_max", "segment_rows", "drop_block",
+    "accepted", "number_by_start", "series_max", "by_block", "segment_rows",
 ]

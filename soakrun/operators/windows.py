@@ -2,125 +2,73 @@
 medians and first differences, all evaluated block-wise.
 
 Sliding aggregates over a frame of ``w`` rows cost O(w) per row in Spark's
-window operator. Means are instead taken from running sums: the sum over
-a frame is the difference of two running sums, so the cost per row does
-not depend on the width. Sums run over exact decimals, so the subtraction
-loses nothing; only the final division is rounded. Medians come from the
-sorted array of the frame's values, built from lag/lead offsets that the
-window operator evaluates in one pass.
+window operator. Means are instead added up in two steps: sums over short runs
+of about sqrt(w) rows, then over the runs that make up the frame. Nothing is
+subtracted, so a reading affects only the frames that hold it, however large
+it is, and a frame of one row gives its value unchanged. Medians are taken by
+pandas, one call per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from soakrun.operators.blocks import BLK, blocked
 
-# Exact running sums: 26 integer and 12 fractional digits.
-SUM_TYPE = "decimal(38,12)"
-
 
 def check_width(width: int) -> None:
     if width < 1:
         raise ValueError("window width must be at least 1 row")
 
 
-def trailing(base: WindowSpec, width: int) -> WindowSpec:
-    """Frame of the current row and the ``width - 1`` rows before it."""
-    return base.rowsBetween(-(width - 1), 0)
-
-
-def centred(base: WindowSpec, width: int) -> WindowSpec:
-    """Centred frame; an even width leans backwards (20 covers -10..+9)."""
-    return base.rowsBetween(-(width // 2), (width - 1) // 2)
+def trailing_reach(width: int) -> tuple[int, int]:
+    """Rows before and after a position that a trailing frame covers."""
+    return width - 1, 0
 
 
 def centred_reach(width: int) -> tuple[int, int]:
-    """Rows before and after a position that a centred frame covers."""
+    """Rows before and after a position that a centred frame covers; an even
+    width leans backwards (20 covers -10..+9)."""
     return width // 2, (width - 1) // 2
 
 
-def trailing_mean_reach(width: int) -> tuple[int, int]:
-    """Rows a running-sum trailing mean reads: one more than its frame."""
-    return width, 0
-
-
-def centred_mean_reach(width: int) -> tuple[int, int]:
-    before, after = centred_reach(width)
-    return before + 1, after
-
-
-def _running(c: Column, base: WindowSpec) -> tuple[Column, Column]:
-    upto = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = F.sum(F.coalesce(c.cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))).over(upto)
-    n = F.sum(F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(upto)
-    return s, n
-
-
-def _frame_mean(s_hi: Column, s_lo: Column, n_hi: Column, n_lo: Column) -> Column:
-    n = n_hi - n_lo
-    return F.when(n > 0, (s_hi - s_lo).cast("double") / n)
-
-
-def trailing_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str) -> DataFrame:
-    """Add ``out`` = mean of the non-NULL values of ``c`` over rows
-    i-width+1..i (fewer at the start); NULL when all are NULL."""
-    check_width(width)
-    s, n = f"_s_{out}", f"_n_{out}"
-    rs, rn = _running(F.col(c), base)
-    h = h.withColumn(s, rs).withColumn(n, rn)
-    zero = F.lit(0).cast(SUM_TYPE)
-    mean = _frame_mean(
-        F.col(s), F.coalesce(F.lag(s, width).over(base), zero),
-        F.col(n), F.coalesce(F.lag(n, width).over(base), F.lit(0)),
-    )
-    return h.withColumn(out, mean).drop(s, n)
-
-
-def trailing_means(h: DataFrame, cols: Sequence[str], base: WindowSpec, width: int, outs: Sequence[str]) -> DataFrame:
-    """:func:`trailing_mean` for several columns at once: all running sums in
-    one window pass, all lagged sums in the next."""
-    check_width(width)
-    sums = {}
-    for c, o in zip(cols, outs):
-        rs, rn = _running(F.col(c), base)
-        sums[f"_s_{o}"], sums[f"_n_{o}"] = rs, rn
-    h = h.withColumns(sums)
-    zero = F.lit(0).cast(SUM_TYPE)
-    lags = {}
-    for o in outs:
-        lags[f"_ls_{o}"] = F.coalesce(F.lag(f"_s_{o}", width).over(base), zero)
-        lags[f"_ln_{o}"] = F.coalesce(F.lag(f"_n_{o}", width).over(base), F.lit(0))
-    h = h.withColumns(lags)
-    h = h.withColumns({
-        o: _frame_mean(F.col(f"_s_{o}"), F.col(f"_ls_{o}"), F.col(f"_n_{o}"), F.col(f"_ln_{o}")) for o in outs
-    })
-    return h.drop(*sums, *lags)
-
-
-def centred_mean(h: DataFrame, c: str, base: WindowSpec, width: int, out: str) -> DataFrame:
-    """Add ``out`` = mean of the non-NULL values of ``c`` over the centred
-    frame i-floor(w/2)..i+floor((w-1)/2), truncated at the series ends."""
-    check_width(width)
-    before, after = centred_reach(width)
-    s, n = f"_s_{out}", f"_n_{out}"
-    rs, rn = _running(F.col(c), base)
-    h = h.withColumn(s, rs).withColumn(n, rn)
-    whole = base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    zero = F.lit(0).cast(SUM_TYPE)
-    x = F.col(c)
-    total_s = F.sum(F.coalesce(x.cast(SUM_TYPE), zero)).over(whole)
-    total_n = F.sum(F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(whole)
-    hi_s = F.col(s) if after == 0 else F.coalesce(F.lead(s, after).over(base), total_s)
-    hi_n = F.col(n) if after == 0 else F.coalesce(F.lead(n, after).over(base), total_n)
-    mean = _frame_mean(
-        hi_s, F.coalesce(F.lag(s, before + 1).over(base), zero),
-        hi_n, F.coalesce(F.lag(n, before + 1).over(base), F.lit(0)),
-    )
-    return h.withColumn(out, mean).drop(s, n)
+def frame_means(
+    h: DataFrame, cols: Sequence[str], base: WindowSpec, reach: tuple[int, int], outs: Sequence[str]
+) -> DataFrame:
+    """Add ``outs`` = means of the non-NULL values of ``cols`` over the frame
+    from ``reach[0]`` rows before to ``reach[1]`` rows after each row, cut off
+    at the ends of the series; NULL when all its values are NULL."""
+    before, after = reach
+    sides = [(F.lag, 0, before + 1)] + ([(F.lead, 1, after)] if after else [])
+    terms = {}
+    for c, o in zip(cols, outs, strict=True):
+        terms[f"_s_{o}"] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        terms[f"_n_{o}"] = F.col(c).isNotNull().cast("int")
+    h = h.withColumns(terms)
+
+    def total(name: str, shift, offsets: Sequence[int]) -> Column:
+        zero = 0.0 if name.startswith("_s_") else 0
+        return reduce(add, [shift(name, k, zero).over(base) if k else F.col(name) for k in offsets])
+
+    runs, sums = {}, {t: [] for t in terms}
+    for side, (shift, first, rows) in enumerate(sides):
+        step = math.isqrt(rows)
+        whole = first + rows - rows % step
+        for t in terms:
+            run = f"{t}_{side}"
+            runs[run] = total(t, shift, range(step))
+            sums[t].append(total(run, shift, range(first, whole, step)))
+            if rows % step:
+                sums[t].append(total(t, shift, range(whole, first + rows)))
+    h = h.withColumns(runs).withColumns({t: reduce(add, parts) for t, parts in sums.items()})
+    means = {o: F.when(F.col(f"_n_{o}") > 0, F.col(f"_s_{o}") / F.col(f"_n_{o}")) for o in outs}
+    return h.withColumns(means).drop(*terms, *runs)
 
 
 def first_difference(c: str | Column, base: WindowSpec) -> Column:
@@ -129,28 +77,6 @@ def first_difference(c: str | Column, base: WindowSpec) -> Column:
     return F.coalesce(x - F.lag(x, 1).over(base), F.lit(0.0))
 
 
-def rolling_median_col(c: str, base: WindowSpec, width: int) -> Column:
-    """Median of the non-NULL values in the centred frame; the mean of the
-    two middle values for an even count; NULL when the frame has none.
-
-    The frame's values are gathered by lag/lead into a fixed-size array
-    (absent positions NULL), sorted with NULLs first, and the middle of the
-    non-NULL tail is read by position. Inputs must carry NULL, not NaN.
-    """
-    check_width(width)
-    before, after = centred_reach(width)
-    x = F.col(c)
-    vals = [F.lag(x, k).over(base) for k in range(before, 0, -1)] + [x] + [
-        F.lead(x, k).over(base) for k in range(1, after + 1)
-    ]
-    present = sum((F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for v in vals), F.lit(0))
-    ordered = F.sort_array(F.array(*vals))
-    missing = F.lit(width) - present
-    lo = missing + F.floor((present - 1) / 2).cast("int") + 1
-    hi = missing + F.floor(present / 2).cast("int") + 1
-    return F.when(present > 0, (F.element_at(ordered, lo) + F.element_at(ordered, hi)) / 2)
-
-
 def rolling_median_block(
     h: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], width: int, outs: Sequence[str]
 ) -> DataFrame:
@@ -188,9 +114,9 @@ def moving_average(
     check_width(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return trailing_means(h, cols, base, width, cols)
+        return frame_means(h, cols, base, trailing_reach(width), cols)
 
-    return blocked(df, keys, pos, block, *trailing_mean_reach(width), fn).drop(BLK)
+    return blocked(df, keys, pos, block, *trailing_reach(width), fn).drop(BLK)
 
 
 def centred_average(
@@ -200,11 +126,9 @@ def centred_average(
     check_width(width)
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        for c in cols:
-            h = centred_mean(h, c, base, width, c)
-        return h
+        return frame_means(h, cols, base, centred_reach(width), cols)
 
-    return blocked(df, keys, pos, block, *centred_mean_reach(width), fn).drop(BLK)
+    return blocked(df, keys, pos, block, *centred_reach(width), fn).drop(BLK)
 
 
 def rolling_median(
@@ -229,6 +153,6 @@ def gradient(
 
     def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
         h = h.withColumn("gradient", first_difference(col, base))
-        return trailing_mean(h, "gradient", base, smooth, "gradient_smooth")
+        return frame_means(h, ["gradient"], base, trailing_reach(smooth), ["gradient_smooth"])
 
-    return blocked(df, keys, pos, block, 1 + smooth, 0, fn).drop(BLK)
+    return blocked(df, keys, pos, block, smooth, 0, fn).drop(BLK)

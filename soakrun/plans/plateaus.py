@@ -14,6 +14,7 @@ from soakrun.operators.plateaus import (
     NOTEBOOK,
     Detector,
     accepted,
+    by_block,
     number_by_start,
     run_table,
     segment_rows,
@@ -23,7 +24,7 @@ from soakrun.operators.plateaus import (
     with_runs,
 )
 from soakrun.operators.series import KEYS, TEMPS
-from soakrun.operators.windows import centred_reach, rolling_median_block, trailing_mean_reach, trailing_means
+from soakrun.operators.windows import centred_reach, frame_means, rolling_median_block, trailing_reach
 from soakrun.plans.common import over_series, series
 from soakrun.session import block_rows, persisted, written
 
@@ -33,6 +34,11 @@ MASK_THRESHOLD = 1.0
 NOTEBOOK_SMOOTH = 30
 
 
+def _with_channels(s: DataFrame, *channels: str) -> DataFrame:
+    """The series with these temperatures only, to keep less in memory."""
+    return s.select(*KEYS, "seq", "index_sample", "time", *channels)
+
+
 def _segment_output(segs: DataFrame, marker: DataFrame) -> DataFrame:
     return segs.join(marker, KEYS, "left").select(
         "rig_id", "segment_id", "first_index", "last_index", "n_rows", "marker"
@@ -47,7 +53,7 @@ def trend_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _default_runs(spark: SparkSession, folder: str, finish) -> DataFrame:
-    s = series(spark, folder)
+    s = _with_channels(series(spark, folder), "coated_a_temp")
     block = block_rows(spark)
     flags = flags_op(s, KEYS, "seq", "coated_a_temp", DEFAULTS, block)
     with persisted(flags):
@@ -75,7 +81,7 @@ def _on_segments(spark: SparkSession, folder: str, det: Detector, finish, purpos
                  pre=None) -> DataFrame:
     """Detect segments, keeping the flagged series in memory while ``finish``
     (rows, segs) builds the result; the result is written and returned."""
-    s = series(spark, folder)
+    s = _with_channels(series(spark, folder), col)
     block = block_rows(spark)
     flags = flags_op(s, KEYS, "seq", col, det, block, pre)
     with persisted(flags):
@@ -98,13 +104,17 @@ def stable_segments_trailing(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_annotation(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample with its plateau id and the start / end marker columns."""
-    return _on_segments(spark, folder, LIVE_REPORT, _annotate, "segment_annotation")
+    return _on_segments(
+        spark, folder, LIVE_REPORT, lambda rows, segs: _annotate(rows, segs, block_rows(spark)), "segment_annotation"
+    )
 
 
-def _annotate(rows: DataFrame, segs: DataFrame) -> DataFrame:
+def _annotate(rows: DataFrame, segs: DataFrame, block: int) -> DataFrame:
     marker = series_max(rows, KEYS, "coated_a_temp")
-    ids = segs.join(marker, KEYS, "left").select(*KEYS, "run_start", "segment_id", "run_end", "marker")
-    out = rows.drop(BLK).join(ids, [*KEYS, "run_start"], "left")
+    ids = by_block(segs.join(marker, KEYS, "left"), block).select(
+        *KEYS, BLK, "run_start", "segment_id", "run_end", "marker"
+    )
+    out = rows.join(ids, [*KEYS, BLK, "run_start"], "left")
     return out.select(
         "rig_id", "index_sample",
         F.when(F.col("seq") == F.col("run_start"), F.col("marker")).alias("start_marker"),
@@ -134,8 +144,10 @@ def _markers(rows: DataFrame, segs: DataFrame) -> DataFrame:
     )
 
 
-def _report_rows(rows: DataFrame, segs: DataFrame, coated: str, bare: str, with_cooling: bool) -> DataFrame:
-    seg = segment_rows(rows, segs, KEYS)
+def _report_rows(
+    rows: DataFrame, segs: DataFrame, coated: str, bare: str, with_cooling: bool, block: int
+) -> DataFrame:
+    seg = segment_rows(rows, segs, KEYS, block)
     gap = F.abs(F.col(bare) - F.col(coated))
     aggs = [F.avg(bare).alias("bare_mean"), F.avg(coated).alias("coated_mean")]
     if with_cooling:
@@ -145,13 +157,13 @@ def _report_rows(rows: DataFrame, segs: DataFrame, coated: str, bare: str, with_
 
 
 def _report(spark: SparkSession, folder: str, coated: str, bare: str, with_cooling: bool, s: DataFrame | None = None) -> DataFrame:
-    s = series(spark, folder) if s is None else s
+    s = _with_channels(series(spark, folder) if s is None else s, coated, bare)
     block = block_rows(spark)
-    flags = flags_op(s, KEYS, "seq", coated, LIVE_REPORT, block, smoothing_pre(TEMPS, REPORT_SMOOTH))
+    flags = flags_op(s, KEYS, "seq", coated, LIVE_REPORT, block, smoothing_pre([coated, bare], REPORT_SMOOTH))
     with persisted(flags):
         rows = with_runs(flags, KEYS, "seq")
         segs = number_by_start(accepted(run_table(rows, KEYS, "seq", coated), LIVE_REPORT), KEYS, "segment_id", block)
-        return written(spark, _report_rows(rows, segs, coated, bare, with_cooling), "plateau_report")
+        return written(spark, _report_rows(rows, segs, coated, bare, with_cooling, block), "plateau_report")
 
 
 def report_a(spark: SparkSession, s: DataFrame) -> DataFrame:
@@ -183,17 +195,17 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _mask_then_smooth():
+def _mask_then_smooth(cols: list[str]):
     mb, ma = centred_reach(MASK_WIDTH)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        meds = [f"_med_{c}" for c in TEMPS]
-        h = rolling_median_block(h, KEYS, "seq", TEMPS, MASK_WIDTH, meds)
-        h = h.withColumns({c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(MASK_THRESHOLD), F.col(c)) for c in TEMPS})
+        meds = [f"_med_{c}" for c in cols]
+        h = rolling_median_block(h, KEYS, "seq", cols, MASK_WIDTH, meds)
+        h = h.withColumns({c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(MASK_THRESHOLD), F.col(c)) for c in cols})
         h = h.drop(*meds)
-        return trailing_means(h, TEMPS, base, NOTEBOOK_SMOOTH, TEMPS)
+        return frame_means(h, cols, base, trailing_reach(NOTEBOOK_SMOOTH), cols)
 
-    return pre, (mb + trailing_mean_reach(NOTEBOOK_SMOOTH)[0], ma)
+    return pre, (mb + trailing_reach(NOTEBOOK_SMOOTH)[0], ma)
 
 
 def notebook_plateau_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +217,7 @@ def notebook_plateau_study(spark: SparkSession, folder: str) -> DataFrame:
             F.col("first_time").alias("start_time"), F.col("last_time").alias("end_time"), "marker",
         )
 
-    return _on_segments(spark, folder, NOTEBOOK, finish, "notebook_plateau_study", pre=_mask_then_smooth())
+    return _on_segments(spark, folder, NOTEBOOK, finish, "notebook_plateau_study", pre=_mask_then_smooth(["coated_a_temp"]))
 
 
 # ---------------------------------------------------------------- SQL oracles

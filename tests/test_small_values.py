@@ -67,6 +67,28 @@ def test_moving_and_centred_means(spark, block):
     assert one == vals
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+@pytest.mark.parametrize("width", [1, 2, 7, 23])
+def test_means_at_any_width_and_size_of_reading(spark, width, block):
+    # a logger overload and a tiny reading among ordinary ones
+    vals = [1 / 3, 1e-13, None, 20.0, 1e37] + [0.1 * i for i in range(40)]
+    s = series_of(spark, vals)
+
+    def means(before, after):
+        frames = [[v for v in vals[max(0, i - before) : i + after + 1] if v is not None] for i in range(len(vals))]
+        return [math.fsum(f) / len(f) if f else None for f in frames]
+
+    def same(got, expected):
+        return all(a == b or math.isclose(a, b, rel_tol=1e-14) for a, b in zip(got, expected, strict=True))
+
+    trailing = column(moving_average(s, ["k"], "seq", ["x"], width, block))
+    assert same(trailing, means(width - 1, 0))
+    centred = column(centred_average(s, ["k"], "seq", ["x"], width, block))
+    assert same(centred, means(width // 2, (width - 1) // 2))
+    if width == 1:
+        assert trailing == centred == vals
+
+
 @pytest.mark.parametrize("block", [1, 2, 50])
 def test_exponential_average_examples(spark, block):
     s = series_of(spark, [None, 10, 20, None, 40])
