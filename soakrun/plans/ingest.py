@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from soakrun.operators import ingest as I
 from soakrun.operators.series import master_series
 from soakrun.plans.plateaus import report_a
-from soakrun.session import block_rows, persisted, run_dir
+from soakrun.session import block_rows, persisted
+from soakrun.sources.exports import new_version, publish
 from soakrun.sources.warehouse import Warehouse, batch_id
 
 
@@ -46,12 +47,16 @@ def ingest_once(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: Dat
 
 def report_after_ingest(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Ingest new files, then rebuild the plateau report over the grown
-    master table and write it as a new report version."""
+    master table and publish it as the warehouse's ``plateau_report``."""
     ingest_once(spark, wh, files, lines)
     s = master_series(wh.master(spark), block_rows(spark))
-    return report_a(spark, s).select(
+    home = wh.path("plateau_report")
+    version = new_version(home)
+    report_a(spark, s).select(
         "rig_id", "segment_id", "bare_mean", "coated_mean", "cooling_pct", "avg_gap", "max_gap"
-    )
+    ).write.parquet(version)
+    publish(spark, home, version)
+    return spark.read.parquet(version)
 
 
 def appended_table(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -283,12 +283,11 @@ def exponential_average_adjusted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export each rig's series as CSV with a header, in sample order, as a
-    new export version; returns the rows read back from the files written."""
-    from soakrun.session import run_dir
-    from soakrun.sources.exports import export_master_csv, read_master_csv
+    """Export each rig's series as CSV with a header, in sample order, in place
+    of the previous export; returns the rows read back from the files written."""
+    from soakrun.sources.exports import export_home, export_master_csv, read_master_csv
 
-    version = export_master_csv(series(spark, folder), run_dir(spark, "master_csv_export"))
+    version = export_master_csv(series(spark, folder), export_home(spark, "master_csv", folder))
     return read_master_csv(spark, version)
 
 

@@ -1,31 +1,56 @@
-"""CSV exports of the master series.
-
-Each export is written as a new version folder below the export root and
-never deletes an earlier one; the latest version is the export in force.
-Inside a version, every rig has its own folder ``rig_id=<id>`` of CSV part
-files with a header. Rows are range-partitioned by (rig, index_sample), so
-a long rig is written by several tasks as consecutive part files, each in
-sample order.
+"""Published outputs: each has a lasting home folder that readers know.
+
+Every run writes a new version below the home and then records it in the
+home's ``published`` table. Readers take the version recorded last, so a rerun
+replaces what they see, a run that fails changes nothing, and no earlier
+version is deleted under a reader.
 """
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from soakrun.session import shared_dir
 from soakrun.sources.warehouse import MASTER_SCHEMA
 
 
-def export_master_csv(series: DataFrame, root: str) -> str:
-    """Write the series (stored master columns) as per-rig CSVs; returns
-    the version folder written."""
-    version = f"{root.rstrip('/')}/version={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+def export_home(spark: SparkSession, name: str, folder: str) -> str:
+    """Where the export ``name`` of the tables in ``folder`` is published."""
+    return f"{shared_dir(spark)}/soakrun/exports/{name}/{re.sub('[^A-Za-z0-9.]+', '-', folder).strip('-')}"
+
+
+def new_version(home: str) -> str:
+    """A fresh folder for one run's output."""
+    return f"{home}/versions/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, home: str, version: str) -> None:
+    """Make a version that is fully written the one that readers see."""
+    record = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    record.write.mode("append").parquet(f"{home}/published")
+
+
+def current_version(spark: SparkSession, home: str) -> str:
+    """The folder published last."""
+    return spark.read.parquet(f"{home}/published").agg(F.max_by("version", "published_at")).first()[0]
+
+
+def export_master_csv(series: DataFrame, home: str) -> str:
+    """Publish the series (stored master columns) as CSVs with a header, a
+    folder ``rig_id=<id>`` for each rig; returns the version folder.
+
+    Rows are range-partitioned by (rig, index_sample), so a long rig is written
+    by several tasks as consecutive part files, each in sample order."""
+    version = new_version(home)
     cols = MASTER_SCHEMA.fieldNames()
     out = series.select(*cols).repartitionByRange("rig_id", "index_sample").sortWithinPartitions("rig_id", "index_sample")
-    out.write.mode("errorifexists").partitionBy("rig_id").option("header", True).csv(version)
+    out.write.partitionBy("rig_id").option("header", True).csv(version)
+    publish(series.sparkSession, home, version)
     return version
 
 
