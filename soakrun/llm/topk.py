@@ -50,14 +50,13 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     held = vectors.withColumn("shard", number(shards)).select("*", each(blocks).alias("block"))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(asked) and len(held):
-            width = max(asked["vector"].map(len).max(), held["vector"].map(len).max())
-            tree = MTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
-            for number, query in zip(asked["vec_id"], _matrix(asked["vector"], width), strict=True):
-                found = tree.search(query, k, without=number)
-                rows += [(number, i, score) for score, i in found]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if not len(asked) or not len(held):
+            return pd.DataFrame(columns=["query_id", "vec_id", "score"], dtype="int64")
+        width = max(asked["vector"].map(len).max(), held["vector"].map(len).max())
+        tree = MTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
+        numbers = asked["vec_id"].to_numpy()
+        query, found, score = tree.search(_matrix(asked["vector"], width), k, without=numbers)
+        return pd.DataFrame({"query_id": numbers[query], "vec_id": found, "score": score})
 
     found = (
         asked.groupBy("block", "shard")
