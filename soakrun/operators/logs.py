@@ -36,15 +36,17 @@ def current_files(files: DataFrame) -> DataFrame:
     return files.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
+def is_log_name(name: Column) -> Column:
+    """Names ending '.csv' except '_smoothed.csv' files and the master file."""
+    return name.endswith(".csv") & ~name.endswith(SMOOTHED_SUFFIX) & (name != F.lit(MASTER_NAME))
+
+
 def candidates(files: DataFrame) -> DataFrame:
     """Current files an ingest run considers, with 1-based ``file_order`` by
-    file name (code-point order) per rig: names ending '.csv' except
-    '_smoothed.csv' files and the master file itself."""
+    file name (code-point order) per rig."""
     cur = current_files(files)
-    name = F.col("file_name")
-    keep = name.endswith(".csv") & ~name.endswith(SMOOTHED_SUFFIX) & (name != F.lit(MASTER_NAME))
     w = Window.partitionBy("rig_id").orderBy("file_name", "file_id")
-    return cur.filter(keep).withColumn("file_order", F.row_number().over(w).cast("long"))
+    return cur.filter(is_log_name(F.col("file_name"))).withColumn("file_order", F.row_number().over(w).cast("long"))
 
 
 def name_checks(df: DataFrame) -> DataFrame:

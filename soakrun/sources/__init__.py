@@ -1 +1 @@
-"""Sources and sinks: table scans, logger-file listings, workbook decoding."""
+"""Sources and sinks: table scans, logger-file folders, workbook decoding."""
