@@ -1,17 +1,18 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Words are cut to their first letters, so that inflected forms count as one
-term, and the terms that tell toxic from clean examples make the vocabulary.
-Every text becomes a TF-IDF vector over it. A block-max inverted index of the
-examples finds the nearest by exact cosine: examples lie in blocks, each term
-knows its largest weight per block, and blocks that can't reach the nearest
-found so far are skipped. The neighbours vote, nearer ones more; votes are
-calibrated on the examples themselves, each left out in turn.
+Every text becomes a vector over all its words: TF-IDF weights, raised for words
+that tell toxic from clean examples, and normalised over the whole text. A
+block-max inverted index of the examples finds the nearest by exact cosine:
+examples lie in blocks, each term knows its largest weight per block, and blocks
+that can't reach the nearest found so far are skipped. The neighbours vote,
+nearer ones more; votes are calibrated on the examples themselves, each left out
+in turn.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -26,52 +27,85 @@ from soakrun.llm.shingles import shingle_sets
 from soakrun.session import written
 from soakrun.sources.tables import table
 
-#: Labelled examples of each class, and terms, that the index holds at most.
+#: Labelled examples of each class that the index holds at most.
 EXAMPLES = 3_000
-TERMS = 4_096
-STEM = 5
-#: Chi-square value at which a term tells the classes apart.
-TELLING = 40.0
+#: Words are numbered by a hash below this, which bounds the term weights
+#: (8 MB); words that share a number count as one term.
+TERMS = 1 << 20
+#: How much more a term weighs that tells the classes apart without fail.
+TELLING = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Blocks searched before the others are held against the nearest found.
+FIRST_BLOCKS = 8
 TEST_FOLDS = 5
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def stems(text: str) -> Counter[str]:
-    """How often each word stem occurs."""
-    return Counter(w[:STEM] for w in _WORD.findall(text.lower()))
+def term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the words in ``text`` and how often each occurs."""
+    found = Counter(_WORD.findall(text.lower()))
+    numbers = [zlib.crc32(w.encode("utf-8", "replace")) % TERMS for w in found]
+    terms, place = np.unique(np.array(numbers, np.int64), return_inverse=True)
+    return terms, np.bincount(place, np.fromiter(found.values(), float, len(found)), len(terms))
 
 
-class ExampleIndex:
-    """Examples' unit vectors as postings by term, with each block's largest
-    weight. ``shares`` weighs each example by how many labelled texts it stands
-    for; ``vectors`` are pairs of term numbers and weights."""
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start to before its end, in a row."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
 
-    def __init__(self, ids: list[int], toxic: np.ndarray, shares: np.ndarray, vectors: list, terms: int):
-        order = sorted(range(len(ids)), key=lambda i: (-toxic[i], vectors[i][0].tolist(), ids[i]))
-        self.ids = [ids[i] for i in order]
+class ExampleIndex:
+    """Examples' unit vectors as postings by term, cut into one run for each
+    block of examples, with the run's largest weight. ``shares`` weighs each
+    example by how many labelled texts it stands for; ``vectors`` are pairs of
+    term numbers and weights; ``common`` ranks terms, and ``order`` tells which
+    of the given examples has each place."""
+
+    def __init__(self, ids: list[int], toxic: np.ndarray, shares: np.ndarray, vectors: list, common: np.ndarray):
+        # Texts with the same most common words, so of one language, lie together.
+        lead = [t[np.argsort(-common[t], kind="stable")[:3]].tolist() for t, _ in vectors]
+        order = sorted(range(len(ids)), key=lambda i: (-toxic[i], lead[i], ids[i]))
+        self.order, self.ids = order, [ids[i] for i in order]
         self.toxic, self.shares = toxic[order].astype(float), shares[order]
-        blocks = -(-len(ids) // BLOCK)
-        self.weights = np.zeros((terms, blocks * BLOCK), dtype=np.float32)
-        for at, i in enumerate(order):
-            self.weights[vectors[i][0], at] = vectors[i][1]
-        self.largest = self.weights.reshape(terms, blocks, BLOCK).max(axis=2)
+        self.blocks = -(-len(ids) // BLOCK)
+        sizes = [len(vectors[i][0]) for i in order]
+        terms = np.concatenate([np.zeros(0, np.int64), *(vectors[i][0] for i in order)])
+        by_term = np.argsort(terms, kind="stable")
+        self.example = np.repeat(np.arange(len(order), dtype=np.int32), sizes)[by_term]
+        self.weight = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term].astype(np.float32)
+        run = terms[by_term] * max(self.blocks, 1) + self.example // BLOCK
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        self.starts = np.append(starts, len(run))
+        self.block = self.example[starts] // BLOCK
+        self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else self.weight
+        self.runs = np.searchsorted(terms[by_term][starts], np.arange(TERMS + 1)).astype(np.int32)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term;
         equally near ones in the index's order."""
-        reach = weights @ self.largest[terms]
+        first, last = self.runs[terms], self.runs[terms + 1]
+        runs, weight = _ranges(first, last), np.repeat(weights, last - first)
+        block = self.block[runs]
+        reach = np.bincount(block, weight * self.largest[runs], self.blocks)
+        order = np.argsort(-reach, kind="stable")
         places, cosines, worst = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-reach, kind="stable").tolist():
-            if reach[block] <= 0 or reach[block] < worst - 1e-6:
+        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            wanted = np.zeros(self.blocks, dtype=bool)
+            wanted[some] = (reach[some] > 0) & (reach[some] >= worst - 1e-6)
+            if not wanted.any():
                 break
-            found = weights @ self.weights[terms, block * BLOCK : (block + 1) * BLOCK]
-            near = np.flatnonzero((found > 0) & (found >= worst - 1e-6))
-            at = near + block * BLOCK
-            keep = at != without
-            places, cosines = np.append(places, at[keep]), np.append(cosines, found[near[keep]])
+            chosen = wanted[block]
+            start, end = self.starts[runs[chosen]], self.starts[runs[chosen] + 1]
+            at = _ranges(start, end)
+            found = np.bincount(self.example[at], np.repeat(weight[chosen], end - start) * self.weight[at], len(self.ids))
+            if without >= 0:
+                found[without] = 0.0
+            least = max(worst, np.partition(found, -k)[-k] if len(found) > k else 0.0)
+            near = np.flatnonzero((found > 0) & (found >= least - 1e-6))
+            places, cosines = np.append(places, near), np.append(cosines, found[near])
             top = np.lexsort((places, -cosines.round(6)))[:k]
             places, cosines = places[top], cosines[top]
             worst = cosines[-1] if len(top) == k else 0.0
@@ -83,34 +117,48 @@ class ExampleIndex:
         return float(weight @ self.toxic[places] / weight.sum())
 
 
+def telling(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """How well each term's presence tells the classes apart: the root of its
+    chi-square value per example, from 0 to 1."""
+    n, t = float(len(toxic)), float(toxic.sum())
+    held = np.zeros((2, TERMS))
+    for kind in (0, 1):
+        of_kind = [x for x, k in zip(terms, toxic, strict=True) if k == kind]
+        held[kind] = np.bincount(np.concatenate([np.zeros(0, np.int64), *of_kind]), minlength=TERMS)
+    every = held.sum(axis=0)
+    spread = np.sqrt(every * (n - every) * t * (n - t))
+    return np.abs(held[1] * n - every * t) / np.where(spread > 0, spread, np.inf)
+
+
 class ToxicityModel:
-    """An example index with its vocabulary, term weights and calibration."""
+    """An example index with its term weights and calibration. ``idf`` holds the
+    inverse document frequency of every term number."""
 
     def __init__(self, idf: np.ndarray, examples: pd.DataFrame, share: dict[int, float]):
-        self.idf = idf
         toxic = examples["toxic"].to_numpy(dtype=int)
         shares = np.array([share[t] for t in toxic])
-        vectors = [self.vector(t, n) for t, n in zip(examples["terms"], examples["counts"], strict=True)]
-        telling = np.array([len(v[0]) > 0 for v in vectors], dtype=bool)
-        # Texts without any telling term get the toxic share among such examples.
-        bare = shares[~telling]
-        self.bare = float((bare @ toxic[~telling] + 0.01) / (bare.sum() + 0.1)) if len(examples) else 0.0
-        rows = np.flatnonzero(telling)
+        terms = [np.asarray(t, dtype=np.int64) for t in examples["terms"]]
+        self.weights = idf * (1 + TELLING * telling(terms, toxic))
+        vectors = [self.vector(t, n) for t, n in zip(terms, examples["counts"], strict=True)]
+        worded = np.array([len(t) > 0 for t in terms], dtype=bool)
+        # Texts without any word get the toxic share among such examples.
+        bare = shares[~worded]
+        self.bare = float((bare @ toxic[~worded] + 0.01) / (bare.sum() + 0.1)) if len(examples) else 0.0
+        rows = np.flatnonzero(worded)
         ids = [int(examples["doc_id"].iloc[i]) for i in rows]
-        self.index = ExampleIndex(ids, toxic[rows], shares[rows], [vectors[i] for i in rows], len(idf))
-        self.votes, self.levels = self._calibrate()
+        vectors = [vectors[i] for i in rows]
+        self.index = ExampleIndex(ids, toxic[rows], shares[rows], vectors, -idf)
+        self.votes, self.levels = self._calibrate(vectors)
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.asarray(terms, dtype=np.int64)
-        weights = (1 + np.log(np.maximum(np.asarray(counts, dtype=float), 1))) * self.idf[terms]
+        weights = (1 + np.log(np.asarray(counts, dtype=float))) * self.weights[terms]
         return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
-    def _calibrate(self, bins: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    def _calibrate(self, vectors: list, bins: int = 10) -> tuple[np.ndarray, np.ndarray]:
         """Toxic share among examples by vote; it never falls as votes rise."""
         index, votes = self.index, []
-        for at in range(len(index.ids)):
-            terms = np.flatnonzero(index.weights[:, at])
-            near = index.nearest(terms, index.weights[terms, at], NEIGHBOURS, without=at)
+        for at, example in enumerate(index.order):
+            near = index.nearest(*vectors[example], NEIGHBOURS, without=at)
             votes.append(index.vote(*near) if len(near[0]) else self.bare)
         votes = np.array(votes)
         edges = np.linspace(0, 1, bins + 1)
@@ -163,56 +211,44 @@ def without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(one, "doc_id")
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """At most ``TERMS`` stems whose presence differs most between the classes."""
-
-    def presence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (stem, toxic)
-                for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                for stem in stems(text)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int32())],
-                ["stem", "toxic"],
-            )
-
-    totals = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
-    n, t = float(totals["n"]), float(totals["t"])
-    held = (
-        examples.select("text", F.col("toxic").cast("int").alias("toxic"))
-        .mapInArrow(presence, "stem string, toxic int")
-        .groupBy("stem")
-        .agg(F.count("*").cast("double").alias("all"), F.sum("toxic").cast("double").alias("bad"))
+def count_terms(examples: DataFrame) -> DataFrame:
+    """``examples`` with ``terms``, the numbers of their words, and ``counts``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = [term_counts(text) for text in batch.column("text").to_pylist()]
+            out = batch.select(["doc_id", "toxic"])
+            out = out.append_column("terms", pa.array([f[0] for f in found], pa.list_(pa.int64())))
+            yield out.append_column("counts", pa.array([f[1] for f in found], pa.list_(pa.float64())))
+
+    kinds = ", ".join(f"{c} {examples.schema[c].dataType.simpleString()}" for c in ("doc_id", "toxic"))
+    return examples.select("doc_id", "toxic", "text").mapInArrow(
+        count, f"{kinds}, terms array<long>, counts array<double>"
     )
-    off = F.col("bad") * n - F.col("all") * t
-    spread = F.col("all") * (n - F.col("all")) * t * (n - t)
-    value = F.when(spread > 0, off * off * n / spread).otherwise(0.0)
-    best = held.withColumn("value", value).where(F.col("value") >= TELLING)
-    return [r["stem"] for r in best.orderBy(F.desc("value"), "stem").limit(TERMS).collect()]
 
 
-def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``texts`` with its text replaced by ``terms`` (numbers in ``vocabulary``)
-    and their ``counts``."""
-    number = {stem: i for i, stem in enumerate(vocabulary)}
-    others = [c for c in texts.columns if c != "text"]
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """Logarithm of all texts' number over that of the texts with each term."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = np.zeros(TERMS, np.int64), 0
         for batch in text_slices(batches):
-            terms, counts = [], []
-            for text in batch.column("text").to_pylist():
-                found = Counter(
-                    i for w in _WORD.findall(text.lower()) if (i := number.get(w[:STEM])) is not None
-                )
-                terms.append(sorted(found))
-                counts.append([found[i] for i in terms[-1]])
-            out = batch.select(others).append_column("terms", pa.array(terms, pa.list_(pa.int32())))
-            yield out.append_column("counts", pa.array(counts, pa.list_(pa.int32())))
-
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in others)
-    return texts.mapInArrow(count, f"{kinds}, terms array<int>, counts array<int>")
+            found = [term_counts(text)[0] for text in batch.column("text").to_pylist()]
+            held += np.bincount(np.concatenate(found), minlength=TERMS)
+            rows += batch.num_rows
+        terms = np.flatnonzero(held)
+        # The number of texts goes along as term -1.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(terms, -1)), pa.array(np.append(held[terms], rows))], ["term", "texts"]
+        )
+
+    counts = texts.select("text").mapInArrow(frequencies, "term long, texts long")
+    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    terms, held = (counts.column(c).to_numpy() for c in ("term", "texts"))
+    total = held[terms < 0].sum()
+    idf = np.full(TERMS, np.log(1.0 + total))
+    idf[terms[terms >= 0]] -= np.log(held[terms >= 0])
+    return idf
 
 
 def score_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -220,37 +256,27 @@ def score_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame)
     on) and ``evidence``, the nearest examples, for every row of ``documents``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored, of
-    several the highest counts). An empty or null text gets the score of texts
-    without telling terms. Without labels all scores are 0. Document frequencies
+    several the highest counts). A text without words gets the toxic
+    share of such examples. Without labels all scores are 0. Document frequencies
     come from all documents.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     examples, share = choose_examples(documents, labels)
     examples = written(spark, examples, "labelled-texts")
-    examples = written(spark, without_copies(examples), "toxicity-examples")
-    vocabulary = telling_terms(examples)
+    examples = count_terms(without_copies(examples)).toPandas()
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    features = written(spark, count_terms(texts, vocabulary), "toxicity-terms")
-    total = features.count()
-    idf = np.full(len(vocabulary), np.log(1.0 + total))
-    for row in features.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[row["term"]] = np.log((1.0 + total) / row["count"])
-    model = ToxicityModel(idf, count_terms(examples.select("doc_id", "toxic", "text"), vocabulary).toPandas(), share)
+    model = ToxicityModel(inverse_frequencies(texts), examples, share)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                shared.value.score(np.array(t, np.int64), np.array(n))
-                for t, n in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist(), strict=True)
-            ]
+        for batch in text_slices(batches):
+            found = [shared.value.score(*term_counts(text)) for text in batch.column("text").to_pylist()]
             scores = np.array([f[0] for f in found], dtype=float)
             out = batch.select(["doc_id", "text_hash"]).append_column("score", pa.array(scores))
             out = out.append_column("predicted", pa.array((scores >= 0.5).astype(np.int32)))
             yield out.append_column("evidence", pa.array([f[1] for f in found], EVIDENCE))
 
-    return features.mapInArrow(
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         score,
         f"doc_id {kind}, text_hash long, score double, predicted int, "
         "evidence array<struct<example:bigint,toxic:int,cosine:double>>",

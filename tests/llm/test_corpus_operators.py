@@ -172,6 +172,17 @@ def test_toxicity_is_learnt_for_held_out_texts(spark):
     assert len(nothing) == 602 and {r["score"] for r in nothing} == {0.0}
 
 
+def test_toxicity_weighs_all_words_of_a_text(spark):
+    def mixed(n: int, seed: int) -> str:
+        return " ".join(random.Random(seed).choices(words(300, 12).split(), k=n))
+
+    rows = [(i, mixed(60, i) + " vilest" * (i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (400, mixed(900, 400) + " vilest"), (401, mixed(60, 401))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r for r in toxicity.score_toxicity(spark, docs, labels).where("doc_id >= 400").collect()}
+    assert got[400]["evidence"][0]["cosine"] < 0.9 and got[401]["evidence"] and not got[401]["predicted"]
+
+
 def test_best_segmentations_match_all_paths():
     coder = segmentation.Segmenter(segmentation.default_vocabulary(), 3)
 
