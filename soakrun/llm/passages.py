@@ -1,11 +1,12 @@
-"""Cut passages that an earlier document already holds.
+"""Cut lines and passages that an earlier document already holds.
 
 Every text is cut into units: lines, and within lines the stretches between
 sentence ends and capitalised words, so that a passage has the same units
-wherever it was pasted. Units are normalised and hashed, the hashes are grouped
-over all documents, and the first occurrence of each (by document id, then
-place) is kept. Of the others, runs of at least ``LEAST_WORDS`` words are cut;
-a short phrase that happens to recur stays.
+wherever it was pasted. Units and whole lines are normalised and hashed, the
+hashes are grouped over all documents, and the first occurrence of each (by
+document id, then place) is kept. Every later copy of a whole line is cut. Of
+other repeated units, runs of at least ``LEAST_WORDS`` words are cut; a short
+phrase that happens to recur within a line stays.
 """
 
 from __future__ import annotations
@@ -24,49 +25,73 @@ from soakrun.session import written
 from soakrun.sources.tables import table
 
 LEAST_WORDS = 25
-#: Units of fewer words aren't compared; they go with repeated neighbours.
-UNIT_WORDS = 3
 _BOUNDARY = re.compile(r"\n|\s(?:(?<=[.!?]\s)|(?=[A-ZÀ-ÖØ-Þ]))")
 
 
-def cut_units(text: str) -> tuple[list[int], list[int], list[int | None]]:
-    """Where each unit of ``text`` starts, its words, and its digest (None for
-    units too short to compare). White space and case don't count."""
-    starts, words, digests, start = [], [], [], 0
+def _digest(words: list[str], mark: str = "") -> int:
+    return xxhash.xxh3_64_intdigest((mark + " ".join(words)).encode("utf-8", "replace")) - (1 << 63)
+
+
+def _units(text: str) -> tuple[list[int], list[list[str]], list[int]]:
+    """Where each unit of ``text`` starts, its words, and the first unit of each
+    line, with the number of units at the end. White space and case don't count."""
+    starts, words, lines, start, fresh = [], [], [], 0, True
     for end in [*(m.end() for m in _BOUNDARY.finditer(text)), len(text)]:
-        unit = text[start:end].lower().split()
-        if unit:
+        unit = text[start:end].lower()
+        found = unit.split()
+        if found:
+            if fresh:
+                lines.append(len(starts))
             starts.append(start)
-            words.append(len(unit))
-            code = " ".join(unit) if len(unit) >= UNIT_WORDS else None
-            digests.append(code and xxhash.xxh3_64_intdigest(code) - (1 << 63))
-            start = end
-    return starts, words, digests
+            words.append(found)
+            start, fresh = end, False
+        fresh = fresh or text[end - 1 : end] == "\n"
+    return starts, words, [*lines, len(starts)]
+
+
+def cut_digests(text: str) -> tuple[list[int], list[int]]:
+    """Digests of the units and whole lines of ``text``, and their places: twice
+    a unit's number, and one more for the line that starts with it."""
+    _, words, lines = _units(text)
+    digests = [_digest(unit) for unit in words]
+    whole = [_digest([w for u in words[a:b] for w in u], "\n") for a, b in zip(lines, lines[1:], strict=False)]
+    return digests + whole, [*range(0, 2 * len(words), 2), *(2 * a + 1 for a in lines[:-1])]
 
 
 def repeated_spans(text: str, repeated: Iterable[int], least_words: int) -> list[tuple[int, int]]:
-    """Spans of ``text`` (code points, end exclusive) to cut, given the numbers
-    of its units that occur earlier."""
-    starts, words, digests = cut_units(text)
-    again, spans, at = set(repeated), [], 0
+    """Spans of ``text`` (code points, end exclusive) to cut, given the places
+    of its units and lines that occur earlier."""
+    starts, words, lines = _units(text)
+    ends = dict(zip(lines, lines[1:], strict=False))
+    again, gone = set(), set()
+    for place in repeated:
+        at = place // 2
+        if place % 2:
+            gone.update(range(at, ends[at]))
+        else:
+            again.add(at)
+    again |= gone
+    at = 0
     while at < len(starts):
-        if at not in again:
-            at += 1
-            continue
-        last = probe = at
-        while probe < len(starts) and (probe in again or digests[probe] is None):
-            last = probe if probe in again else last
-            probe += 1
-        if sum(words[at : last + 1]) >= least_words:
-            spans.append((starts[at], starts[last + 1] if last + 1 < len(starts) else len(text)))
-        at = last + 1
+        end = at
+        while end in again:
+            end += 1
+        if sum(map(len, words[at:end])) >= least_words:
+            gone.update(range(at, end))
+        at = end + 1
+    spans, bounds = [], [*starts, len(text)]
+    for at in sorted(gone):
+        if spans and spans[-1][1] == bounds[at]:
+            spans[-1] = (spans[-1][0], bounds[at + 1])
+        else:
+            spans.append((bounds[at], bounds[at + 1]))
     return spans
 
 
 def cut_repeated_passages(
     spark: SparkSession, documents: DataFrame, least_words: int = LEAST_WORDS
 ) -> DataFrame:
-    """``documents`` without passages that occur earlier, and ``removed_spans``:
+    """``documents`` without lines and passages that occur earlier, and ``removed_spans``:
     where in the original text they stood (code points from 0, end exclusive).
 
     Rows with equal id and text count as one document, and each keeps what that
@@ -82,15 +107,14 @@ def cut_repeated_passages(
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                cut = [cut_units(t or "")[2] for t in part.column("text").to_pylist()]
-                kept = [[i for i, d in enumerate(row) if d is not None] for row in cut]
-                row = np.repeat(np.arange(len(cut)), [len(k) for k in kept])
+                cut = [cut_digests(t or "") for t in part.column("text").to_pylist()]
+                row = np.repeat(np.arange(len(cut)), [len(c[0]) for c in cut])
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "digest": pa.array([d for r in cut for d in r if d is not None], pa.int64()),
+                        "digest": pa.array([d for c in cut for d in c[0]], pa.int64()),
                         "doc_id": part.column("doc_id").take(pa.array(row, pa.int64())),
                         "_doc": part.column("_doc").take(pa.array(row, pa.int64())),
-                        "unit": pa.array([i for k in kept for i in k], pa.int32()),
+                        "unit": pa.array([i for c in cut for i in c[1]], pa.int32()),
                     }
                 )
 

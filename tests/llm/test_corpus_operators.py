@@ -117,6 +117,16 @@ def test_repeated_passages_are_cut_once_and_short_phrases_stay(spark):
     assert rows[1][1][span["start"] : span["end"]].strip() == passage and got[2]["text"] == "delta epsilon zeta"
 
 
+def without_repeats(spark, *texts: str) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in sorted(passages.cut_repeated_passages(spark, docs).collect())]
+
+
+def test_later_copies_of_whole_lines_are_cut_whatever_their_length(spark):
+    got = without_repeats(spark, "one two\nShare this page. Now\nthree", "four\n share  this page. now\nfive six\nfour", "So: Share this page. Now")
+    assert got == ["one two\nShare this page. Now\nthree", "four\nfive six\n", "So: Share this page. Now"]
+
+
 def test_personal_data_spans_follow_python_patterns(spark):
     text = ("é😀 write a.b@c.example.org_x@d.example, card 4111 1111 1111 1111 or 4111 1111 1111 1112, "
             "call +1 (312) 555-3490, host 10.0.0.255 not 10.0.0.256, iban GB82 WEST 1234 5698 7654 32, SSN 123-45-6789")
