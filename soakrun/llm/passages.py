@@ -25,7 +25,12 @@ from soakrun.session import written
 from soakrun.sources.tables import table
 
 LEAST_WORDS = 25
-_BOUNDARY = re.compile(r"\n|\s(?:(?<=[.!?]\s)|(?=[A-ZÀ-ÖØ-Þ]))")
+#: Shorter units are compared together with the words that follow them.
+UNIT_WORDS = 3
+_BOUNDARY = re.compile(r"[\n。！？]|\s(?:(?<=[.!?]\s)|(?=[A-ZÀ-ÖØ-Þ]))")
+#: Letters of scripts written without spaces; each counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LETTER, _WORD = re.compile(f"[{_UNSPACED}]"), re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
 
 def _digest(words: list[str], mark: str = "") -> int:
@@ -38,7 +43,7 @@ def _units(text: str) -> tuple[list[int], list[list[str]], list[int]]:
     starts, words, lines, start, fresh = [], [], [], 0, True
     for end in [*(m.end() for m in _BOUNDARY.finditer(text)), len(text)]:
         unit = text[start:end].lower()
-        found = unit.split()
+        found = _WORD.findall(unit) if not unit.isascii() and _LETTER.search(unit) else unit.split()
         if found:
             if fresh:
                 lines.append(len(starts))
@@ -49,11 +54,24 @@ def _units(text: str) -> tuple[list[int], list[list[str]], list[int]]:
     return starts, words, [*lines, len(starts)]
 
 
+def _followed(words: list[list[str]], at: int) -> tuple[list[str], int]:
+    """The words of a unit, if short with the next ones up to ``UNIT_WORDS``, and
+    the first unit that these don't hold as a whole."""
+    found, end = words[at], at + 1
+    while len(found) < UNIT_WORDS and end < len(words):
+        more = words[end][: UNIT_WORDS - len(found)]
+        found = found + more
+        if len(more) < len(words[end]):
+            break
+        end += 1
+    return found, end
+
+
 def cut_digests(text: str) -> tuple[list[int], list[int]]:
     """Digests of the units and whole lines of ``text``, and their places: twice
     a unit's number, and one more for the line that starts with it."""
     _, words, lines = _units(text)
-    digests = [_digest(unit) for unit in words]
+    digests = [_digest(_followed(words, i)[0]) for i in range(len(words))]
     whole = [_digest([w for u in words[a:b] for w in u], "\n") for a, b in zip(lines, lines[1:], strict=False)]
     return digests + whole, [*range(0, 2 * len(words), 2), *(2 * a + 1 for a in lines[:-1])]
 
@@ -69,7 +87,7 @@ def repeated_spans(text: str, repeated: Iterable[int], least_words: int) -> list
         if place % 2:
             gone.update(range(at, ends[at]))
         else:
-            again.add(at)
+            again.update(range(at, _followed(words, at)[1]))
     again |= gone
     at = 0
     while at < len(starts):

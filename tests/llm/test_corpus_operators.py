@@ -127,6 +127,12 @@ def test_later_copies_of_whole_lines_are_cut_whatever_their_length(spark):
     assert got == ["one two\nShare this page. Now\nthree", "four\nfive six\n", "So: Share this page. Now"]
 
 
+def test_repeats_in_capitals_and_without_spaces_are_cut(spark):
+    notice, chinese = words(40, 13).upper(), "".join(map(chr, range(0x4E00, 0x4E28))) + "。"
+    got = without_repeats(spark, f"x y z. {notice}", f"one two three. {notice} Four", f"天地。{chinese}", f"人。{chinese}山")
+    assert got == [f"x y z. {notice}", "one two three. Four", f"天地。{chinese}", "人。山"]
+
+
 def test_personal_data_spans_follow_python_patterns(spark):
     text = ("é😀 write a.b@c.example.org_x@d.example, card 4111 1111 1111 1111 or 4111 1111 1111 1112, "
             "call +1 (312) 555-3490, host 10.0.0.255 not 10.0.0.256, iban GB82 WEST 1234 5698 7654 32, SSN 123-45-6789")
