@@ -5,9 +5,10 @@ Viterbi pass gives the best score of reaching each position; a backward A* searc
 from the end uses these as exact heuristics, so complete paths come out best
 first and no other is opened.
 
-No piece reaches across a space or other pairs of characters that no piece
-holds, so the lattice falls into short independent parts. Each distinct word is
-searched once per Python worker, and a text's N best follow from its words' own.
+No piece reaches from a word into the space after it, or across other pairs of
+characters that no piece holds, so the lattice falls into short independent parts.
+Each distinct word, with the run of spaces before it, is searched once per Python
+worker, and a text's N best follow from its words' own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,6 +35,7 @@ BEST = 3
 #: Score of a byte that stands in for part of a character without a piece.
 BYTE_SCORE = -20.0
 REMEMBERED_WORDS = 200_000
+_SPACED_WORD = re.compile(" ( *[^ ]*)")
 
 Path = tuple[float, bytes]  # score, ids as little-endian 32-bit integers
 
@@ -58,7 +61,9 @@ class Segmenter:
                 self.surface.append(bytes([int(piece[3:-1], 16)]))
                 continue
             self.surface.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.encode())
-            if self.surface[i] and SPACE not in piece[1:]:
+            if self.surface[i]:
+                if SPACE in piece.lstrip(SPACE):
+                    raise ValueError(f"piece {piece!r} reaches across the end of a word")
                 self.scores[piece] = (-math.log(2 - model.get_score(i)), code)
         self.beginnings = {p[:i] for p in self.scores for i in range(1, len(p) + 1)}
         self.pairs = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
@@ -72,7 +77,8 @@ class Segmenter:
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.parts = {}, {}
         known = self.known
-        words = text.replace(SPACE, " ").split(" ")
+        text = " " + text.replace(SPACE, " ")
+        words = _SPACED_WORD.findall(text) if "  " in text else text[1:].split(" ")
         found = [known.get(w) or self._word(w) for w in words]
         return self._combine(found)
 
@@ -83,8 +89,9 @@ class Segmenter:
         return joined.decode().replace(SPACE, " ")[1:]
 
     def _word(self, word: str) -> list[Path]:
-        """N best of a word with the space before it, from its independent parts."""
-        whole, parts, start = SPACE + word, [], 0
+        """N best of a word with the space before it, from its independent parts.
+        Further spaces before it stand at the start of ``word``."""
+        whole, parts, start = SPACE + word.replace(" ", SPACE), [], 0
         for i in range(1, len(whole) + 1):
             if i == len(whole) or whole[i - 1 : i + 1] not in self.pairs:
                 part = whole[start:i]
@@ -135,11 +142,17 @@ class Segmenter:
                 elif part not in beginnings:
                     break
         queue, found, pushed = [(-reach[size], 0, size, 0.0, b"")], [], 0
+        # No position lies on more than N of the N best paths. Long runs of spaces
+        # have very many equally good ones.
+        left = [self.best] * (size + 1)
         while queue and len(found) < self.best:
             _, _, at, score, ids = heapq.heappop(queue)
             if not at:
                 found.append((score, ids))
                 continue
+            if not left[at]:
+                continue
+            left[at] -= 1
             for start, more, code in arriving[at]:
                 pushed += 1
                 heapq.heappush(queue, (-(score + more + reach[start]), pushed, start, score + more, code + ids))

@@ -200,19 +200,28 @@ def test_toxicity_weighs_all_words_of_a_text(spark):
 
 
 def test_best_segmentations_match_all_paths():
+    from sentencepiece import SentencePieceProcessor
+
     coder = segmentation.Segmenter(segmentation.default_vocabulary(), 3)
+    model = SentencePieceProcessor(model_file=segmentation.default_vocabulary())
+    scores = {
+        model.id_to_piece(i): (-np.log(2 - model.get_score(i)), np.array([i], "<u4").tobytes())
+        for i in range(model.get_piece_size())
+        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
+    }
 
     def paths(text: str):
         if not text:
             yield 0.0, b""
         for end in range(1, len(text) + 1):
-            if text[:end] in coder.scores:
-                score, code = coder.scores[text[:end]]
+            if text[:end] in scores:
+                score, code = scores[text[:end]]
                 yield from ((score + s, code + c) for s, c in paths(text[end:]))
 
-    for text in ("the thing", "a b, cat", "hello", "  a"):
+    for text in ("the thing", "a b, cat", "hello", "  a", "if a:    b", "a   "):
         best = coder.encode(text)
         want = sorted((s for s, _ in paths("▁" + re.sub(" ", "▁", text))), reverse=True)[:3]
         assert [s for s, _ in best] == pytest.approx(want) and len({ids for _, ids in best}) == len(best)
         assert {coder.decode(ids) for _, ids in best} == {text}
+    assert coder.decode(coder.encode("x" + " " * 3001 + "y")[2][1]) == "x" + " " * 3001 + "y"
     assert coder.decode(coder.encode("x\n日本 😀")[0][1]) == "x\n日本 😀" and coder.encode("") == [(0.0, b"")]
