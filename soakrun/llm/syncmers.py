@@ -4,7 +4,7 @@ A text's words are hashed, and so is every run of ``INNER`` words within a run
 of ``OUTER`` words. The outer run is an anchor if its smallest inner hash lies
 at either edge. That depends on the run's own words alone, so an edit moves no
 anchor beyond its reach, and equal passages have equal anchors at equal
-distances. A short text is read by characters instead of words.
+distances. Scripts written without spaces are read by letters instead of words.
 
 The fingerprint keeps the smallest anchor hashes of a text. Two fingerprints
 estimate how many anchors their texts share. All steps are Spark SQL functions.
@@ -16,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTER, INNER = 5, 2
-#: Texts of fewer characters are read by characters.
-SHORT_TEXT = 400
+#: Letters of scripts written without spaces; each is a unit of its own.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
 #: Anchors in a fingerprint, of 8 hexadecimal digits each.
 KEPT = 64
 DIGITS = 8
 
 
 def units(text: Column) -> Column:
-    """The words of a text, or the characters of a short one."""
-    words = F.filter(F.split(text, r"[\s]+"), lambda w: w != "")
-    return F.when(F.length(text) < SHORT_TEXT, F.split(text, "")).otherwise(words)
+    """The words of a text, and the letters of scripts without spaces."""
+    # Texts without such letters have the same units by the quicker pattern.
+    letters = F.split(text, rf"[\s]+|(?<={UNSPACED})|(?={UNSPACED})")
+    parts = F.when(text.rlike(UNSPACED), letters).otherwise(F.split(text, r"[\s]+"))
+    return F.filter(parts, lambda w: w != "")
 
 
 def with_anchors(texts: DataFrame, text: str, name: str) -> DataFrame:

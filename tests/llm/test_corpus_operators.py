@@ -178,6 +178,14 @@ def test_fingerprints_are_equal_for_equal_texts_and_near_for_edits(spark):
     assert same == 1 and 0.3 < edited < 0.8 and other < 0.1
 
 
+def test_fingerprints_compare_texts_of_any_length(spark):
+    text = words(75, 14)
+    rows = [(text[:395], text[:405]), ("".join(map(chr, range(0x4E00, 0x4E64))), "".join(map(chr, range(0x4E00, 0x4E6E))))]
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = syncmers.with_fingerprint(syncmers.with_fingerprint(df, "a", "one"), "b", "other")
+    assert all(r[0] > 0.7 for r in df.select(syncmers.likeness(df["one"], df["other"])).collect())
+
+
 def test_toxicity_is_learnt_for_held_out_texts(spark):
     rows = [(i, words(40, i + 100) + (" vilest" if i % 4 == 0 else "")) for i in range(600)] + [(600, None), (601, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
