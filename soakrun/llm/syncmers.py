@@ -98,3 +98,35 @@ def likeness(one: Column, other: Column) -> Column:
     both = F.slice(F.sort_array(F.array_union(*codes)), 1, KEPT)
     shared = F.size(F.array_intersect(both, F.array_intersect(*codes)))
     return F.when(one == other, 1.0).otherwise(shared / F.greatest(F.size(both), F.lit(1)))
+
+
+def shared_passages(pairs: DataFrame, one: str, other: str, least: int = 2) -> DataFrame:
+    """Where the texts in columns ``one`` and ``other`` of each row agree.
+
+    Anchors of both are joined on their hash and grouped by the difference of
+    their positions, which is the same throughout a shared passage. A row for
+    each difference with at least ``least`` anchors: the columns of ``pairs``
+    without the texts, ``shift`` (position in ``other`` less that in ``one``),
+    ``anchors``, and ``first`` and ``last``, the positions in ``one`` of the
+    outermost anchors. The other columns must tell the pairs apart.
+    """
+    keys = [c for c in pairs.columns if c not in (one, other)]
+
+    def anchors(text: str, position: str) -> DataFrame:
+        found = with_anchors(pairs.select(*keys, text), text, "_anchors")
+        # A plain explode would have Spark filter by the anchors first and work
+        # them out anew for every word. Nulls find no match below.
+        found = found.select(*keys, F.explode_outer("_anchors").alias("_anchor"))
+        return found.select(*keys, F.col("_anchor.hash").alias("_hash"), F.col("_anchor.position").alias(position))
+
+    ours, theirs = anchors(one, "_one").alias("a"), anchors(other, "_other").alias("b")
+    same = F.col("a._hash") == F.col("b._hash")
+    for key in keys:
+        same &= F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}"))
+    shift = (F.col("_other") - F.col("_one")).alias("shift")
+    return (
+        ours.join(theirs, same)
+        .groupBy(*[F.col(f"a.{key}") for key in keys], shift)
+        .agg(F.count("*").alias("anchors"), F.min("_one").alias("first"), F.max("_one").alias("last"))
+        .where(F.col("anchors") >= least)
+    )

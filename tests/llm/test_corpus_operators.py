@@ -186,6 +186,14 @@ def test_fingerprints_compare_texts_of_any_length(spark):
     assert all(r[0] > 0.7 for r in df.select(syncmers.likeness(df["one"], df["other"])).collect())
 
 
+def test_shared_passages_are_found_by_position(spark):
+    passage = words(40, 15)
+    rows = [(1, f"{words(3000, 16)} {passage} {words(50, 17)}", f"{words(20, 18)} {passage}"), (2, words(90, 19), words(90, 20)), (3, None, "")]
+    (found,) = syncmers.shared_passages(spark.createDataFrame(rows, "pair long, a string, b string"), "a", "b").collect()
+    assert (found["pair"], found["shift"]) == (1, 20 - 3000) and found["anchors"] > 5
+    assert 3000 <= found["first"] < 3010 and 3025 < found["last"] <= 3035
+
+
 def test_toxicity_is_learnt_for_held_out_texts(spark):
     rows = [(i, words(40, i + 100) + (" vilest" if i % 4 == 0 else "")) for i in range(600)] + [(600, None), (601, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
