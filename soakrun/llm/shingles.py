@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     fewer words is one shingle as a whole, one without words has none."""
     hashes, bounds = word_hashes(texts)
     factor, runs = np.uint64(0xD6E8FEB86659FD93), hashes.copy()
-    for i in range(1, words):
+    for i in range(1, min(words, len(runs))):
         runs[: len(runs) - i] = runs[: len(runs) - i] * factor + hashes[i:]
     runs = mix(runs)
     out = []
