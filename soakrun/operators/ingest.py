@@ -39,7 +39,7 @@ def rejected_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def next_index(master: DataFrame) -> DataFrame:
     """Per rig, the first free sample number: 1 + the largest stored one."""
-    return master.groupBy("rig_id").agg((F.max("index_sample") + 1).alias("_start"))
+    return master.groupBy("rig_id").agg((F.max("index_sample") + 1).alias("next_index"))
 
 
 def cleaned_lines(lines: DataFrame, files: DataFrame, block: int) -> DataFrame:
@@ -49,10 +49,11 @@ def cleaned_lines(lines: DataFrame, files: DataFrame, block: int) -> DataFrame:
 
 
 def number_kept(
-    kept: DataFrame, files: DataFrame, master: DataFrame, file_order: Sequence[Column | str], block: int
+    kept: DataFrame, files: DataFrame, free: DataFrame, file_order: Sequence[Column | str], block: int
 ) -> DataFrame:
     """Number kept lines per rig in (file order, line_no) order from the
-    rig's first free sample number; add the clock text."""
+    rig's first free sample number (``free``: rig_id, next_index), 0 for a new
+    rig; add the clock text."""
     from pyspark.sql import Window
 
     ranked = files.select(
@@ -60,8 +61,8 @@ def number_kept(
     )
     k = kept.join(ranked, ["file_id"], "inner").withColumn("_lblk", block_of(F.col("line_no"), block))
     k = number_rows(k, ["rig_id"], ["line_no"], ["_forder", "_lblk"], "_n", start=0)
-    k = k.join(next_index(master), ["rig_id"], "left").withColumn(
-        "index_sample", F.coalesce(F.col("_start"), F.lit(0)) + F.col("_n")
+    k = k.join(free, ["rig_id"], "left").withColumn(
+        "index_sample", F.coalesce(F.col("next_index"), F.lit(0)) + F.col("_n")
     )
     return k.select(
         "rig_id",
@@ -76,15 +77,16 @@ def number_kept(
 
 
 def ingest_rows(
-    files: DataFrame, lines: DataFrame, ledger: DataFrame, master: DataFrame, block: int
+    files: DataFrame, lines: DataFrame, ledger: DataFrame, free: DataFrame, block: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The master rows one ingest run appends, the files it accepts, and the
+    """The master rows one ingest run appends, numbered from each rig's ``free``
+    sample number (rig_id, next_index), the files it accepts, and the
     kept lines the rows are numbered from (read twice by the numbering, so
     callers keep it in memory while they use the rows)."""
     acc = accepted_files(files, ledger)
     tested = cleaned_lines(lines, acc, block)
     kept = tested.filter(F.col("outcome") == "kept")
-    rows = number_kept(kept, acc, master, ["file_name", "file_id"], block)
+    rows = number_kept(kept, acc, free, ["file_name", "file_id"], block)
     return rows, acc, kept
 
 

@@ -30,8 +30,7 @@ def ingest_once(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: Dat
     when no file is accepted. Rerunning over
     the same inputs appends nothing."""
     ledger = wh.ledger(spark)
-    master = wh.master(spark)
-    rows, acc, kept = I.ingest_rows(files, lines, ledger, master, block_rows(spark))
+    rows, acc, kept = I.ingest_rows(files, lines, ledger, wh.next_index(spark), block_rows(spark))
     acc = acc.select("rig_id", "file_id", "file_name")
     recorded = wh.rejected(spark).select("rig_id", "file_id")
     rejected = I.rejected_files(files, ledger).join(recorded, ["rig_id", "file_id"], "left_anti")

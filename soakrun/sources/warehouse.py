@@ -7,6 +7,12 @@ attempt: that record is written after the batch's rows, ledger entries and
 refused files, so a run stopped before it leaves an attempt nobody reads, and
 the rerun (same files, same batch id) writes a new attempt and commits that
 one. A committed batch id is never written again.
+
+A commit record also names the generation of the master table that its rows
+belong to. Appended batches join the newest generation; a rewritten master table
+starts the next one, so readers change over to all of it at once. Each batch
+keeps, per rig, the sample number that follows its rows, so an ingest run numbers
+new rows without reading the master table. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -41,7 +47,8 @@ REJECT_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("reason", StringType()),
 ])
-COMMIT_SCHEMA = StructType([StructField("committed_at", TimestampNTZType())])
+EXTENT_SCHEMA = StructType([StructField("rig_id", LongType()), StructField("next_index", LongType())])
+COMMIT_SCHEMA = StructType([StructField("committed_at", TimestampNTZType()), StructField("generation", LongType())])
 PARTS = [StructField("batch", StringType()), StructField("attempt", StringType())]
 
 
@@ -67,21 +74,48 @@ class Warehouse:
         )
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        """Committed (batch, attempt) pairs: those with a commit record, which
-        is written last and for every batch, also one without accepted files."""
-        return self._read(spark, "commits", COMMIT_SCHEMA).select("batch", "attempt").distinct()
+        """Committed attempts and their generation: those with a commit record,
+        which is written last and for every batch, also one without accepted files."""
+        return self._read(spark, "commits", COMMIT_SCHEMA).select("batch", "attempt", "generation").distinct()
 
-    def _commit(self, spark: SparkSession, batch: str, attempt: str) -> None:
-        record = spark.range(1).select(F.localtimestamp().alias("committed_at"))
+    def _commit(self, spark: SparkSession, batch: str, attempt: str, generation: int) -> None:
+        record = spark.range(1).select(
+            F.localtimestamp().alias("committed_at"), F.lit(generation).alias("generation")
+        )
         self._write(record, "commits", batch, attempt, COMMIT_SCHEMA)
 
+    def _current(self, spark: SparkSession) -> DataFrame:
+        """Committed attempts of the newest generation."""
+        newest = self.commits(spark).agg(F.max("generation").alias("generation"))
+        return self.commits(spark).join(newest, "generation", "left_semi")
+
+    def generation(self, spark: SparkSession) -> int:
+        """The newest generation of the master table."""
+        return self.commits(spark).agg(F.max("generation")).first()[0]
+
+    def _write_master(self, rows: DataFrame, batch: str, attempt: str) -> None:
+        """Master rows, then per rig the sample number that follows them."""
+        self._write(rows, "master", batch, attempt, MASTER_SCHEMA)
+        stored = rows.sparkSession.read.schema(MASTER_SCHEMA).parquet(
+            f"{self.path('master')}/batch={batch}/attempt={attempt}"
+        )
+        extents = stored.groupBy("rig_id").agg((F.max("index_sample") + 1).alias("next_index"))
+        self._write(extents, "extents", batch, attempt, EXTENT_SCHEMA)
+
+    def next_index(self, spark: SparkSession) -> DataFrame:
+        """Per rig the first free sample number (``rig_id``, ``next_index``),
+        from the records of the batches."""
+        extents = self._read(spark, "extents", EXTENT_SCHEMA)
+        current = extents.join(self._current(spark), ["batch", "attempt"], "left_semi")
+        return current.groupBy("rig_id").agg(F.max("next_index").alias("next_index"))
+
     def ledger(self, spark: SparkSession) -> DataFrame:
         entries = self._read(spark, "ledger", LEDGER_SCHEMA)
         return entries.join(self.commits(spark), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def master(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
-        """Rows of committed batches, as stored (repeats kept)."""
-        rows = self._read(spark, "master", MASTER_SCHEMA).join(self.commits(spark), ["batch", "attempt"], "left_semi")
+        """Rows of the newest generation's batches, as stored (repeats kept)."""
+        rows = self._read(spark, "master", MASTER_SCHEMA).join(self._current(spark), ["batch", "attempt"], "left_semi")
         return rows.drop("attempt") if with_batch else rows.drop("batch", "attempt")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
@@ -94,28 +128,34 @@ class Warehouse:
 
     def create(self, master_rows: DataFrame, ledger_rows: DataFrame) -> None:
         """Start a warehouse from existing master rows and ledger entries."""
-        self._write(master_rows, "master", BASE, BASE, MASTER_SCHEMA)
+        self._write_master(master_rows, BASE, BASE)
         self._write(ledger_rows, "ledger", BASE, BASE, LEDGER_SCHEMA)
         spark = master_rows.sparkSession
         self._write(spark.createDataFrame([], REJECT_SCHEMA), "rejected", BASE, BASE, REJECT_SCHEMA)
-        self._commit(spark, BASE, BASE)
+        self._commit(spark, BASE, BASE, 0)
 
     def append(
-        self, batch: str, rows: DataFrame, files: DataFrame, rejected: DataFrame | None = None
+        self,
+        batch: str,
+        rows: DataFrame,
+        files: DataFrame,
+        rejected: DataFrame | None = None,
+        replace: bool = False,
     ) -> str | None:
         """Commit one batch: its refused files, master rows and ledger entries
-        (``files``: rig_id, file_name), then its commit record. Returns the attempt id, or None when
-        the batch was already committed and nothing was written."""
+        (``files``: rig_id, file_name), then its commit record. With ``replace``,
+        ``rows`` become the whole master table. Returns the attempt id, or None
+        when the batch was already committed and nothing was written."""
         spark = rows.sparkSession
         if self.is_committed(spark, batch):
             return None
         attempt = "a" + uuid.uuid4().hex
         if rejected is not None:
             self._write(rejected, "rejected", batch, attempt, REJECT_SCHEMA)
-        self._write(rows, "master", batch, attempt, MASTER_SCHEMA)
+        self._write_master(rows, batch, attempt)
         entries = files.select("rig_id", "file_name").withColumn("committed_at", F.localtimestamp())
         self._write(entries, "ledger", batch, attempt, LEDGER_SCHEMA)
-        self._commit(spark, batch, attempt)
+        self._commit(spark, batch, attempt, self.generation(spark) + replace)
         return attempt
 
     def batch_rows(self, spark: SparkSession, batch: str) -> DataFrame:

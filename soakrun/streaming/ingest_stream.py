@@ -1,14 +1,14 @@
 """Continuous ingest: logger files are picked up as their listing rows
-arrive on a stream, once per (rig, name), and appended to the warehouse
-master table.
+arrive on a stream and appended to the warehouse master table, each (rig, name)
+once.
 
-Within a micro-batch, files are taken in arrival order (modified_at, then
-file_id); a name is processed at its first arrival only, and names the
-ledger already holds (or that were refused before) are skipped. Numbering
-continues from every row already committed, so a late file gets the next
-sample numbers after the files ingested before it. Each micro-batch commits
-as warehouse batch ``s<epoch>``; a replayed micro-batch finds its batch
-committed and writes nothing.
+Files with equal modified_at form an arrival group, and groups are judged in
+order: each sees the names that earlier groups ingested. A refused file is
+recorded with its reason and leaves its name free, so a file first seen empty is
+ingested when a filled copy arrives. Numbering continues after all rows already
+committed, so a late file gets the next sample numbers after the files ingested
+before it. Each micro-batch commits as warehouse batch ``s<epoch>``; a replayed
+micro-batch finds its batch committed and writes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from soakrun.operators.ingest import cleaned_lines, number_kept
-from soakrun.operators.logs import MASTER_NAME, SMOOTHED_SUFFIX, name_checks, refusal
+from soakrun.operators.logs import is_log_name, name_checks, refusal
 from soakrun.session import block_rows, persisted
 from soakrun.sources.warehouse import Warehouse
 
@@ -30,30 +30,36 @@ FILES_SCHEMA = StructType([
 ARRIVAL = ["modified_at", "file_name", "file_id"]
 
 
-def first_arrivals(batch: DataFrame, done: DataFrame) -> DataFrame:
-    """Candidate files of a micro-batch at their first arrival, minus names
-    already processed."""
-    name = F.col("file_name")
-    cand = batch.filter(name.endswith(".csv") & ~name.endswith(SMOOTHED_SUFFIX) & (name != F.lit(MASTER_NAME)))
-    w = Window.partitionBy("rig_id", "file_name").orderBy("modified_at", "file_id")
-    first = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    return first.join(done, ["rig_id", "file_name"], "left_anti")
+def judged_arrivals(batch: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files of a micro-batch that its arrival groups ingest, and those that
+    they refuse, with the reason.
+
+    Of a group's copies of one name, the one with the largest file_id counts.
+    A name's first accepted copy is ingested; copies in later groups are ignored,
+    like all copies of names in the ledger."""
+    name = ["rig_id", "file_name"]
+    done = ledger.select(*name).distinct()
+    new = batch.filter(is_log_name(F.col("file_name"))).join(done, name, "left_anti")
+    copies = Window.partitionBy(*name, "modified_at").orderBy(F.desc("file_id"))
+    judged = refusal(name_checks(new.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1")))
+    accepted_at = F.min(F.when(F.col("reason").isNull(), F.col("modified_at"))).over(Window.partitionBy(*name))
+    judged = judged.withColumn("_accepted_at", accepted_at)
+    accepted = judged.filter(F.col("reason").isNull() & (F.col("modified_at") == F.col("_accepted_at")))
+    before = F.col("_accepted_at").isNull() | (F.col("modified_at") < F.col("_accepted_at"))
+    refused = judged.filter(F.col("reason").isNotNull() & before)
+    return accepted.drop("_copy", "_accepted_at", "reason"), refused.select("rig_id", "file_id", "file_name", "reason")
 
 
 def process_batch(spark: SparkSession, wh: Warehouse, lines: DataFrame, batch: DataFrame, epoch: int) -> None:
     bid = f"s{epoch}"
     if wh.is_committed(spark, bid):
         return
-    refused = wh.rejected(spark).select("rig_id", "file_name")
-    done = wh.ledger(spark).select("rig_id", "file_name").unionByName(refused).distinct()
-    checked = refusal(name_checks(first_arrivals(batch, done)))
-    acc = checked.filter(F.col("reason").isNull()).drop("reason")
-    rej = checked.filter(F.col("reason").isNotNull()).select("rig_id", "file_id", "file_name", "reason")
+    acc, rejected = judged_arrivals(batch, wh.ledger(spark))
     block = block_rows(spark)
     kept = cleaned_lines(lines, acc, block).filter(F.col("outcome") == "kept")
-    rows = number_kept(kept, acc, wh.master(spark), ARRIVAL, block)
+    rows = number_kept(kept, acc, wh.next_index(spark), ARRIVAL, block)
     with persisted(kept):
-        wh.append(bid, rows, acc.select("rig_id", "file_name"), rej)
+        wh.append(bid, rows, acc.select("rig_id", "file_name"), rejected)
 
 
 def run_ingest_stream(

@@ -4,6 +4,7 @@ not depend on the block size; plans stay free of per-row Python."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import io
 import os
@@ -24,7 +25,7 @@ from soakrun.sources.tables import table
 from soakrun.plans.files import LOG_INGEST_ROWS_SQL
 from soakrun.sources.warehouse import LEDGER_SCHEMA, MASTER_SCHEMA, Warehouse
 from soakrun.sources.workbooks import decode_headers, decode_rows
-from soakrun.streaming.ingest_stream import run_ingest_stream
+from soakrun.streaming.ingest_stream import FILES_SCHEMA, run_ingest_stream
 from soakrun.streaming.live_report import run_live_report
 from soakrun.streaming.spike_alerts import run_spike_alerts, starts, valid_files
 
@@ -79,7 +80,8 @@ def test_ingest_commits_once_and_recovers(spark, data_dir):
     wh = _warehouse(spark, folder)
     base = wh.master(spark).count()
     # a run stopped after writing rows but before the ledger: the rows are never read
-    rows, acc, _ = I.ingest_rows(files, lines, wh.ledger(spark), wh.master(spark), 1 << 16)
+    rows, acc, _ = I.ingest_rows(files, lines, wh.ledger(spark), wh.next_index(spark), 1 << 16)
+    assert not any("/master/" in f for f in rows.inputFiles())
     wh._write(rows, "master", "bcrashed", "aorphan", MASTER_SCHEMA)
     assert wh.master(spark).count() == base
     first = J.ingest_once(spark, wh, files, lines)
@@ -195,3 +197,37 @@ def test_refused_files_are_recorded_once_without_accepted_ones(spark, data_dir):
     for _ in range(2):
         assert J.ingest_once(spark, wh, only_refused, lines).files_ingested == 0
         assert expected and wh.rejected(spark).count() == expected
+
+
+def _copies(spark, folder: str, copies: list[tuple]) -> None:
+    """Listing rows made up for a test: (file_id, name, day, header or None)."""
+    rows = [(i, 5, "main", name, dt.datetime(2024, 1, day), 1, header) for i, name, day, header in copies]
+    listing = spark.createDataFrame(rows, FILES_SCHEMA).coalesce(1)
+    listing.write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("batches", [1, 2, 4])
+def test_refused_file_leaves_its_name_to_a_later_copy(spark, batches):
+    name, other = "LogFile_2024-01-02-00-00-00.csv", "LogFile_2024-01-01-00-00-00.csv"
+    head = ["Time", "CTB-1", "CTA-1"]
+    arrivals = [
+        [(10, name, 1, None), (11, "notes.csv", 1, head)],
+        [(12, name, 2, head), (13, name, 2, head)],
+        [(14, other, 3, head), (15, name, 3, head)],
+        [(16, name, 4, None), (17, "notes.csv", 4, head)],
+    ]
+    lines = [(f, n, ["0", str(20 + n), str(f)]) for f in range(10, 18) for n in range(3)]
+    lines = spark.createDataFrame(lines, "file_id long, line_no long, cells array<string>")
+    wh = Warehouse(run_dir(spark, "test-arrivals"))
+    wh.create(spark.createDataFrame([], MASTER_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA))
+    source, step = run_dir(spark, "test-listing"), len(arrivals) // batches
+    for at in range(0, len(arrivals), step):
+        _copies(spark, source, [copy for group in arrivals[at : at + step] for copy in group])
+        rows = run_ingest_stream(spark, wh, source, lines, wh.path("ck")).orderBy("index_sample").collect()
+    # Of two equally new copies the larger id counts; the late file with the earlier name follows.
+    assert [(r["index_sample"], r["source_file"], r["coated_a_temp"], r["coated_b_temp"]) for r in rows] == [
+        (n, name if n < 3 else other, 13.0 if n < 3 else 14.0, 20.0 + n % 3) for n in range(6)
+    ]
+    refused = {(r["file_id"], r["reason"]) for r in wh.rejected(spark).collect()}
+    assert refused == {(10, "empty"), (11, "bad_name"), (17, "bad_name")}
+    assert sorted(r["file_name"] for r in wh.ledger(spark).collect()) == [other, name]
