@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soakrun.operators import ingest as I
+from soakrun.operators import repair
 from soakrun.operators.series import master_series
 from soakrun.plans.plateaus import report_a
 from soakrun.session import block_rows, persisted
-from soakrun.sources.exports import new_version, publish
+from soakrun.sources.exports import new_version, publish, read_master_csv, replace_rig_csvs
+from soakrun.sources.logfolders import log_tables, read_log_folders
 from soakrun.sources.warehouse import Warehouse, batch_id
 
 
@@ -64,4 +66,29 @@ def appended_table(spark: SparkSession, wh: Warehouse, files: DataFrame, lines:
     return wh.master(spark)
 
 
-__all__ = ["IngestOutcome", "ingest_once", "report_after_ingest", "appended_table", "F"]
+def ingest_and_publish(spark: SparkSession, wh: Warehouse, root: str, home: str) -> DataFrame:
+    """One scheduled run over the rigs' folders of logger CSV files below
+    ``root``: ingest the new files, then rewrite each rig's master CSV in its
+    known place below ``home``. Returns what a reader finds there."""
+    records = read_log_folders(spark, root)
+    with persisted(records):
+        ingest_once(spark, wh, *log_tables(records))
+    replace_rig_csvs(master_series(wh.master(spark), block_rows(spark)), home)
+    return read_master_csv(spark, home)
+
+
+def repair_master(spark: SparkSession, wh: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Recover files that interrupted runs lost, drop repeated samples and number
+    every rig's rows anew in the order of their files' start times.
+
+    The repaired table replaces the old one once it is complete; recovered files
+    enter the ledger if they are absent. A run stopped before that leaves the old
+    table, and repairing a repaired table gives the same rows."""
+    master, block = wh.master(spark), block_rows(spark)
+    lost = repair.lost_files(files, master)
+    kept = I.cleaned_lines(lines, lost, block).filter(F.col("outcome") == "kept")
+    unrecorded = lost.join(wh.ledger(spark), ["rig_id", "file_name"], "left_anti")
+    with persisted(kept):
+        rows = repair.renumbered(master_series(master, block), kept, block)
+        wh.append(f"r{wh.generation(spark) + 1}", rows, unrecorded, replace=True)
+    return wh.master(spark)

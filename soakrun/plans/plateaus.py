@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from soakrun.functions.columns import ratio_percent, round2
 from soakrun.operators.blocks import BLK
-from soakrun.operators.outliers import mask_outliers as mask_op
 from soakrun.operators.plateaus import (
     DEFAULTS,
     LIVE_REPORT,
     NOTEBOOK,
     Detector,
+    Pre,
     accepted,
     by_block,
     number_by_start,
@@ -195,7 +195,8 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _mask_then_smooth(cols: list[str]):
+def masked_and_smoothed(cols: list[str]) -> tuple[Pre, tuple[int, int]]:
+    """A pre-step that blanks outliers of ``cols`` and then smooths them, and its reach."""
     mb, ma = centred_reach(MASK_WIDTH)
 
     def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
@@ -217,7 +218,7 @@ def notebook_plateau_study(spark: SparkSession, folder: str) -> DataFrame:
             F.col("first_time").alias("start_time"), F.col("last_time").alias("end_time"), "marker",
         )
 
-    return _on_segments(spark, folder, NOTEBOOK, finish, "notebook_plateau_study", pre=_mask_then_smooth(["coated_a_temp"]))
+    return _on_segments(spark, folder, NOTEBOOK, finish, "notebook_plateau_study", pre=masked_and_smoothed(["coated_a_temp"]))
 
 
 # ---------------------------------------------------------------- SQL oracles

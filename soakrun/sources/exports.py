@@ -10,15 +10,22 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from soakrun.session import shared_dir
+from soakrun.session import run_dir, shared_dir
 from soakrun.sources.warehouse import MASTER_SCHEMA
 
 
+#: Bytes that a task holds while it strings parts of a file together.
+COPIED_BYTES = 8 << 20
+
+
 def export_home(spark: SparkSession, name: str, folder: str) -> str:
     """Where the export ``name`` of the tables in ``folder`` is published."""
     return f"{shared_dir(spark)}/soakrun/exports/{name}/{re.sub('[^A-Za-z0-9.]+', '-', folder).strip('-')}"
@@ -55,7 +62,47 @@ def export_master_csv(series: DataFrame, home: str) -> str:
 
 
 def read_master_csv(spark: SparkSession, version: str) -> DataFrame:
-    """Read an export version back with its header and the master schema."""
+    """Read an export version, or a home of one CSV per rig, with its header and
+    the master schema."""
     body = StructType([f for f in MASTER_SCHEMA.fields if f.name != "rig_id"] + [MASTER_SCHEMA["rig_id"]])
     df = spark.read.schema(body).option("header", True).csv(version)
     return df.select(*MASTER_SCHEMA.fieldNames())
+
+
+def replace_rig_csvs(series: DataFrame, home: str) -> None:
+    """Write each rig's series (stored master columns) as one CSV file with a
+    header, ``{home}/rig_id=<id>/master_logs.csv``, in sample order.
+
+    Several tasks write parts of a long series. One task per rig then strings
+    them together beside the known file and moves the whole over it in one step,
+    so a reader finds either the earlier export or this one. A run that fails or
+    is repeated leaves every file whole. ``home`` must be reachable under the
+    same path by all executors.
+    """
+    spark = series.sparkSession
+    parts = run_dir(spark, "csv-parts")
+    columns = MASTER_SCHEMA.fieldNames()
+    body = series.select(*columns).repartitionByRange("rig_id", "index_sample")
+    body.sortWithinPartitions("rig_id", "index_sample").write.partitionBy("rig_id").csv(parts)
+    header = ",".join(c for c in columns if c != "rig_id") + "\n"
+
+    def assemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rig in batch["rig_id"].tolist():
+                store, folder = fs.FileSystem.from_uri(f"{parts}/rig_id={rig}")
+                files = [f.path for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.endswith(".csv")]
+                store, folder = fs.FileSystem.from_uri(f"{home}/rig_id={rig}")
+                store.create_dir(folder)
+                unfinished = f"{folder}/_{uuid.uuid4().hex}"
+                with store.open_output_stream(unfinished) as out:
+                    out.write(header.encode())
+                    for path in sorted(files):
+                        with store.open_input_stream(path) as part:
+                            while chunk := part.read(COPIED_BYTES):
+                                out.write(chunk)
+                store.move(unfinished, f"{folder}/master_logs.csv")
+            yield batch
+
+    rigs = spark.read.schema(MASTER_SCHEMA).csv(parts).select("rig_id").distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rigs.repartition(tasks, "rig_id").mapInPandas(assemble, "rig_id long").count()
