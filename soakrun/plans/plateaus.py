@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -156,45 +158,80 @@ def _report_rows(
     return seg.groupBy(*KEYS, "segment_id").agg(*aggs)
 
 
-def _report(spark: SparkSession, folder: str, coated: str, bare: str, with_cooling: bool, s: DataFrame | None = None) -> DataFrame:
-    s = _with_channels(series(spark, folder) if s is None else s, coated, bare)
+def _on_pair(spark: SparkSession, s: DataFrame, coated: str, bare: str, finish, purpose: str) -> DataFrame:
+    """Detect the live report's plateaus of a smoothed coated channel, keeping the
+    flagged pair in memory while ``finish`` (rows, segs) builds the result; the
+    result is written and returned."""
+    s = _with_channels(s, coated, bare)
     block = block_rows(spark)
     flags = flags_op(s, KEYS, "seq", coated, LIVE_REPORT, block, smoothing_pre([coated, bare], REPORT_SMOOTH))
     with persisted(flags):
         rows = with_runs(flags, KEYS, "seq")
         segs = number_by_start(accepted(run_table(rows, KEYS, "seq", coated), LIVE_REPORT), KEYS, "segment_id", block)
-        return written(spark, _report_rows(rows, segs, coated, bare, with_cooling, block), "plateau_report")
+        return written(spark, finish(rows, segs), purpose)
+
+
+def _report(spark: SparkSession, s: DataFrame, coated: str, bare: str, with_cooling: bool) -> DataFrame:
+    finish = lambda rows, segs: _report_rows(rows, segs, coated, bare, with_cooling, block_rows(spark))
+    return _on_pair(spark, s, coated, bare, finish, "plateau_report")
 
 
 def report_a(spark: SparkSession, s: DataFrame) -> DataFrame:
     """The first live report table over an already built series."""
-    return _report(spark, "", "coated_a_temp", "bare_a_temp", True, s)
+    return _report(spark, s, "coated_a_temp", "bare_a_temp", True)
 
 
 def plateau_report_a(spark: SparkSession, folder: str) -> DataFrame:
     """Per plateau of smoothed coated_a: means, cooling percent and the gap."""
-    return _report(spark, folder, "coated_a_temp", "bare_a_temp", True)
+    return report_a(spark, series(spark, folder))
 
 
 def plateau_report_b(spark: SparkSession, folder: str) -> DataFrame:
     """Per plateau of smoothed coated_b: means and the bare-coated gap."""
-    return _report(spark, folder, "coated_b_temp", "bare_b_temp", False)
+    return _report(spark, series(spark, folder), "coated_b_temp", "bare_b_temp", False)
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rig: series rows and plateau counts on each coated channel."""
     s = series(spark, folder)
     n = s.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("samples"))
-    a = _report(spark, folder, "coated_a_temp", "bare_a_temp", True, s).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("segments_a"))
-    b = _report(spark, folder, "coated_b_temp", "bare_b_temp", False, s).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("segments_b"))
+    count = lambda name: lambda rows, segs: segs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
+    a = _on_pair(spark, s, "coated_a_temp", "bare_a_temp", count("segments_a"), "segment_counts")
+    b = _on_pair(spark, s, "coated_b_temp", "bare_b_temp", count("segments_b"), "segment_counts")
     return n.join(a, KEYS, "left").join(b, KEYS, "left").select(
         "rig_id", "samples", F.coalesce("segments_a", F.lit(0)).alias("segments_a"),
         F.coalesce("segments_b", F.lit(0)).alias("segments_b"),
     )
 
 
+PAIRS = [("a", "coated_a_temp", "bare_a_temp"), ("b", "coated_b_temp", "bare_b_temp")]
+
+
+def coating_ageing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rig and coated conductor: how the cooling on its plateaus changes over
+    the test, as first, last and mean percentage and as the slope of a
+    least-squares line per hour (NULL with fewer than two plateaus)."""
+    s, block = series(spark, folder), block_rows(spark)
+
+    def cooling(coated: str, bare: str):
+        ratio = ratio_percent(F.col(bare) - F.col(coated), bare)
+        return lambda rows, segs: segment_rows(rows, segs, KEYS, block).groupBy(*KEYS, "segment_id").agg(
+            F.avg(ratio).alias("cooling"), (F.min("index_sample") / 3600).alias("hour")
+        )
+
+    pairs = [
+        _on_pair(spark, s, coated, bare, cooling(coated, bare), "plateau_cooling").withColumn("pair", F.lit(pair))
+        for pair, coated, bare in PAIRS
+    ]
+    return reduce(DataFrame.unionByName, pairs).filter(F.col("cooling").isNotNull()).groupBy("rig_id", "pair").agg(
+        F.count(F.lit(1)).alias("plateaus"),
+        F.min_by("cooling", "segment_id").alias("first_cooling"),
+        F.max_by("cooling", "segment_id").alias("last_cooling"),
+        F.avg("cooling").alias("mean_cooling"),
+        F.regr_slope("cooling", "hour").alias("slope_per_hour"),
+    )
+
+
 def masked_and_smoothed(cols: list[str]) -> tuple[Pre, tuple[int, int]]:
     """A pre-step that blanks outliers of ``cols`` and then smooths them, and its reach."""
     mb, ma = centred_reach(MASK_WIDTH)
@@ -296,24 +333,45 @@ FROM pts p JOIN series s ON p.rig_id = s.rig_id AND p.seq = s.seq JOIN mk ON p.r
 )
 
 
-def _report_sql(coated: str, bare: str, with_cooling: bool) -> str:
+def _pair_sql(coated: str, bare: str, measures: str) -> str:
+    """``measures`` of every plateau of a smoothed pair (rows ``s``, segments ``a``)."""
     smooth = ", ".join(
         f"avg({c}) OVER (PARTITION BY rig_id ORDER BY seq ROWS BETWEEN 119 PRECEDING AND CURRENT ROW) AS {c}" for c in TEMPS
     )
-    cooling = (
-        f"avg(({bare} - {coated}) / nullif({bare}, 0) * 100) AS cooling_pct, " if with_cooling else ""
-    )
     return over_series(
         f", smoothed AS (SELECT rig_id, seq, index_sample, time, {smooth} FROM series),"
         + _detector_sql("smoothed", coated, LIVE_REPORT)
         + f"""
-SELECT a.rig_id, a.segment_id, avg(s.{bare}) AS bare_mean, avg(s.{coated}) AS coated_mean, {cooling}
-  round_even(avg(abs(s.{bare} - s.{coated})), 2) AS avg_gap, round_even(max(abs(s.{bare} - s.{coated})), 2) AS max_gap
+SELECT a.rig_id, a.segment_id, {measures}
 FROM acc a JOIN smoothed s ON a.rig_id = s.rig_id AND s.seq BETWEEN a.s0 AND a.s1
 GROUP BY a.rig_id, a.segment_id"""
     )
 
 
+def _cooling_sql(coated: str, bare: str) -> str:
+    return f"avg(({bare} - {coated}) / nullif({bare}, 0) * 100)"
+
+
+def _report_sql(coated: str, bare: str, with_cooling: bool) -> str:
+    cooling = f"{_cooling_sql(coated, bare)} AS cooling_pct, " if with_cooling else ""
+    return _pair_sql(coated, bare, f"""avg(s.{bare}) AS bare_mean, avg(s.{coated}) AS coated_mean, {cooling}
+  round_even(avg(abs(s.{bare} - s.{coated})), 2) AS avg_gap, round_even(max(abs(s.{bare} - s.{coated})), 2) AS max_gap""")
+
+
+COATING_AGEING_REPORT_SQL = (
+    "WITH cooled AS ("
+    + " UNION ALL ".join(
+        f"SELECT *, '{pair}' AS pair FROM ("
+        + _pair_sql(coated, bare, f"{_cooling_sql(coated, bare)} AS cooling, min(a.first_index) / 3600 AS hour") + ")"
+        for pair, coated, bare in PAIRS
+    )
+    + """)
+SELECT rig_id, pair, count(*) AS plateaus, min_by(cooling, segment_id) AS first_cooling,
+  max_by(cooling, segment_id) AS last_cooling, avg(cooling) AS mean_cooling,
+  CASE WHEN count(*) > 1 THEN regr_slope(cooling, hour) END AS slope_per_hour
+FROM cooled WHERE cooling IS NOT NULL GROUP BY rig_id, pair"""
+)
+
 PLATEAU_REPORT_A_SQL = _report_sql("coated_a_temp", "bare_a_temp", True)
 PLATEAU_REPORT_B_SQL = _report_sql("coated_b_temp", "bare_b_temp", False)
 

@@ -43,7 +43,7 @@ def test_runs_keep_one_csv_per_rig_in_its_place(spark, small_blocks):
     put(root, 1, log_name(1), readings(40, 20))
     put(root, 1, log_name(2), "")
     put(root, 2, log_name(1), readings(3, 50))
-    key = lambda r: (r["rig_id"], r["index_sample"])
+    key = lambda r: (r["rig_id"], r["index_sample"])
     first = sorted(ingest_and_publish(spark, wh, root, home).collect(), key=key)
     assert [key(r) for r in first] == [(1, i) for i in range(40)] + [(2, i) for i in range(3)]
     again = sorted(ingest_and_publish(spark, wh, root, home).collect(), key=key)
