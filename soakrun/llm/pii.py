@@ -173,7 +173,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     is the highest score of a span."""
     found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("personal_data")
-    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
     base = F.filter(spans, lambda s: s["kind"].isin(BASE_KINDS))
     return found.select(
         "doc_id",

@@ -42,8 +42,8 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     shards = max(1, -(-vectors.count() // SHARD_VECTORS))
     queries = queries.distinct()
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    number = lambda n: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    number = lambda n: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))).select(
         "*", each(shards).alias("shard")
     )

@@ -76,7 +76,7 @@ def test_clusters_match_a_plain_loop(spark, rows):
 
 def test_codes_match_a_plain_loop(spark, rows):
     vectors = whole(rows, 256)
-    parts = lambda v: [v[i : i + 3] for i in range(0, 9, 3)]
+    parts = lambda v: [v[i : i + 3] for i in range(0, 9, 3)]
     cut = [(i, parts([*v, 0]), label) for i, v, label in vectors]
     start = sorted(cut, key=lambda r: (r[0] is None, r[0] or 0, r[1]))[:20]
     books = [[r[1][p] for r in start] for p in range(3)]
