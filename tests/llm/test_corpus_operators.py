@@ -241,3 +241,26 @@ def test_best_segmentations_match_all_paths():
         assert {coder.decode(ids) for _, ids in best} == {text}
     assert coder.decode(coder.encode("x" + " " * 3001 + "y")[2][1]) == "x" + " " * 3001 + "y"
     assert coder.decode(coder.encode("x\n日本 😀")[0][1]) == "x\n日本 😀" and coder.encode("") == [(0.0, b"")]
+
+
+def test_words_learnt_together_equal_words_learnt_alone():
+    together, alone = (segmentation.Segmenter(segmentation.default_vocabulary(), 3) for _ in range(2))
+    made_up = [*words(3000, 21).split(), *(f"{w}." for w in words(200, 22).split()), "日本" * 4, "a\nb", "x" * 40, ""]
+    together._learn(set(made_up))
+    for word in made_up:
+        alone._learn_word(word)
+        (score, ids, loss), (other, same, less) = together.known[word], alone.known[word]
+        assert score == pytest.approx(other) and loss == pytest.approx(less)
+        assert len(alone._choices(word)) == 1 or alone._choices(word)[1][0] == pytest.approx(score - loss)
+        assert together.decode(ids) == alone.decode(same)
+
+
+def test_segmentations_of_odd_documents(spark, documents, texts):
+    rows = segmentation.segment_documents(documents, segmentation.default_vocabulary(), with_ids=True).collect()
+    assert all(r["restored"] for r in rows)
+    counts = Counter(r["doc_id"] for r in rows if r["rank"] == 1)
+    assert counts == Counter(i for i, *_ in texts)
+    for r in rows:
+        assert len(r["ids"]) == 4 * r["n_pieces"] and zlib.crc32(r["ids"]) == r["ids_crc32"]
+    assert {(r["rank"], r["n_pieces"]) for r in rows if r["doc_id"] in (5, 6)} == {(1, 0)}
+    assert not segmentation.segment_documents(documents.limit(0), segmentation.default_vocabulary()).collect()
