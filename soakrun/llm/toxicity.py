@@ -11,19 +11,17 @@ in turn.
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soakrun.llm.batches import text_slices
-from soakrun.llm.shingles import shingle_sets
+from soakrun.llm.shingles import shingle_sets, word_hashes
 from soakrun.session import written
 from soakrun.sources.tables import table
 
@@ -35,20 +33,22 @@ TERMS = 1 << 20
 #: How much more a term weighs that tells the classes apart without fail.
 TELLING = 30.0
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
 #: Blocks searched before the others are held against the nearest found.
-FIRST_BLOCKS = 8
+FIRST_BLOCKS = 2
 TEST_FOLDS = 5
 
-_WORD = re.compile(r"[^\W\d_]+")
+_NO_LETTERS = r"[^\pL\p{Nl}\p{No}]+"
 
 
-def term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words in ``text`` and how often each occurs."""
-    found = Counter(_WORD.findall(text.lower()))
-    numbers = [zlib.crc32(w.encode("utf-8", "replace")) % TERMS for w in found]
-    terms, place = np.unique(np.array(numbers, np.int64), return_inverse=True)
-    return terms, np.bincount(place, np.fromiter(found.values(), float, len(found)), len(terms))
+def term_counts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the numbers of its words and how often each occurs."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _NO_LETTERS, " ")
+    words, bounds = word_hashes(letters)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    held, counts = np.unique(text * TERMS + (words % np.uint64(TERMS)).astype(np.int64), return_counts=True)
+    cuts = np.searchsorted(held, np.arange(1, len(texts)) * TERMS)
+    return list(zip(np.split(held % TERMS, cuts), np.split(counts.astype(float), cuts), strict=True))
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -132,11 +132,14 @@ def telling(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 class ToxicityModel:
     """An example index with its term weights and calibration. ``idf`` holds the
-    inverse document frequency of every term number."""
+    inverse document frequency of every term number, ``labelled`` the number of
+    labelled texts of each class, which its examples stand for in equal shares."""
 
-    def __init__(self, idf: np.ndarray, examples: pd.DataFrame, share: dict[int, float]):
+    def __init__(self, idf: np.ndarray, examples: pd.DataFrame, labelled: dict[int, int]):
         toxic = examples["toxic"].to_numpy(dtype=int)
-        shares = np.array([share[t] for t in toxic])
+        shares = np.array([labelled[t] / (toxic == t).sum() for t in (0, 1) if t in toxic])[
+            np.unique(toxic, return_inverse=True)[1]
+        ]
         terms = [np.asarray(t, dtype=np.int64) for t in examples["terms"]]
         self.weights = idf * (1 + TELLING * telling(terms, toxic))
         vectors = [self.vector(t, n) for t, n in zip(terms, examples["counts"], strict=True)]
@@ -181,9 +184,9 @@ class ToxicityModel:
         return float(np.interp(self.index.vote(*near), self.votes, self.levels)), evidence
 
 
-def choose_examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+def choose_examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Up to ``EXAMPLES`` labelled texts of each class, drawn by a hash of their
-    id, and how many labelled texts one example of each class stands for."""
+    id, and the number of labelled texts of each class."""
     labelled = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = labelled.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -191,24 +194,27 @@ def choose_examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame,
         labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
         for toxic in (0, 1)
     ]
-    share = {t: max(1.0, sizes.get(t, 0) / EXAMPLES) for t in (0, 1)}
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(drawn[0].union(drawn[1]), "doc_id"), share
+    return texts.join(drawn[0].union(drawn[1]), "doc_id"), sizes
 
 
 def without_copies(examples: DataFrame) -> DataFrame:
     """One of the examples whose smallest shingle is the same. Most near copies
-    go that way; their words would pass for signs of their common label."""
+    go that way; their words would pass for signs of their common label. Texts
+    without words all stay, as only their share of toxic ones counts."""
 
     def smallest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            least = [int(s.min().astype(np.int64)) if len(s) else 0 for s in shingle_sets(batch.column("text"), 5)]
+            texts = batch.column("text")
+            found = zip(term_counts(texts), shingle_sets(texts, 5), strict=True)
+            least = [int(s.min().astype(np.int64)) if len(terms) else None for (terms, _), s in found]
             yield batch.select(["doc_id"]).append_column("least", pa.array(least, pa.int64()))
 
     kind = examples.schema["doc_id"].dataType.simpleString()
     least = examples.select("doc_id", "text").mapInArrow(smallest, f"doc_id {kind}, least long")
-    one = least.groupBy("least").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    return examples.join(one, "doc_id")
+    first = least.where("least IS NOT NULL").groupBy("least").agg(F.min("doc_id").alias("doc_id"))
+    kept = first.select("doc_id").union(least.where("least IS NULL").select("doc_id")).distinct()
+    return examples.join(kept, "doc_id")
 
 
 def count_terms(examples: DataFrame) -> DataFrame:
@@ -216,7 +222,7 @@ def count_terms(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [term_counts(text) for text in batch.column("text").to_pylist()]
+            found = term_counts(batch.column("text"))
             out = batch.select(["doc_id", "toxic"])
             out = out.append_column("terms", pa.array([f[0] for f in found], pa.list_(pa.int64())))
             yield out.append_column("counts", pa.array([f[1] for f in found], pa.list_(pa.float64())))
@@ -233,7 +239,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros(TERMS, np.int64), 0
         for batch in text_slices(batches):
-            found = [term_counts(text)[0] for text in batch.column("text").to_pylist()]
+            found = [terms for terms, _ in term_counts(batch.column("text"))]
             held += np.bincount(np.concatenate(found), minlength=TERMS)
             rows += batch.num_rows
         terms = np.flatnonzero(held)
@@ -261,16 +267,16 @@ def score_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame)
     come from all documents.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    examples, share = choose_examples(documents, labels)
+    examples, labelled = choose_examples(documents, labels)
     examples = written(spark, examples, "labelled-texts")
     examples = count_terms(without_copies(examples)).toPandas()
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    model = ToxicityModel(inverse_frequencies(texts), examples, share)
+    model = ToxicityModel(inverse_frequencies(texts), examples, labelled)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [shared.value.score(*term_counts(text)) for text in batch.column("text").to_pylist()]
+            found = [shared.value.score(*text) for text in term_counts(batch.column("text"))]
             scores = np.array([f[0] for f in found], dtype=float)
             out = batch.select(["doc_id", "text_hash"]).append_column("score", pa.array(scores))
             out = out.append_column("predicted", pa.array((scores >= 0.5).astype(np.int32)))

@@ -264,3 +264,37 @@ def test_segmentations_of_odd_documents(spark, documents, texts):
         assert len(r["ids"]) == 4 * r["n_pieces"] and zlib.crc32(r["ids"]) == r["ids_crc32"]
     assert {(r["rank"], r["n_pieces"]) for r in rows if r["doc_id"] in (5, 6)} == {(1, 0)}
     assert not segmentation.segment_documents(documents.limit(0), segmentation.default_vocabulary()).collect()
+
+
+def test_nearest_examples_equal_a_full_scan():
+    draw = np.random.default_rng(11)
+    held = [np.unique(draw.zipf(1.4, 60) % 500) for _ in range(1000)]
+    weigh = lambda terms: (terms, (w := draw.random(len(terms)) + 0.1) / np.sqrt(w @ w))
+    examples, toxic = [weigh(t) for t in held], draw.integers(0, 2, len(held))
+    index = toxicity.ExampleIndex(list(range(1000)), toxic, np.ones(1000), examples, np.zeros(toxicity.TERMS))
+    dense = np.zeros((1000, 500))
+    for row, (terms, weights) in enumerate(examples):
+        dense[row, terms] = weights
+    for terms, weights in (weigh(np.unique(draw.zipf(1.4, n) % 500)) for n in (1, 5, 40, 200) for _ in range(20)):
+        cosines = dense[:, terms] @ weights
+        places, found = index.nearest(terms, weights, 15)
+        best = np.sort(cosines[cosines > 0])[::-1][:15]
+        assert found == pytest.approx(best, abs=1e-5)
+        assert cosines[[index.ids[p] for p in places]] == pytest.approx(found, abs=1e-5)
+
+
+def test_texts_without_words_get_the_toxic_share_of_such_examples(spark):
+    rows = [(i, words(20, i) + " vilest" * (i % 2)) for i in range(40)]
+    rows += [(i, ("", None, " ", "12 34")[i % 4]) for i in range(40, 140)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i < 40 else int(i == 40)) for i in range(131)], "doc_id long, toxic int")
+    bare = {r["score"] for r in toxicity.score_toxicity(spark, docs, labels).where("doc_id >= 40").collect()}
+    assert len(bare) == 1 and bare.pop() < 0.05
+
+
+@pytest.mark.parametrize("texts", [["two words"], ["", "one"], [], ["a b c d e f"]])
+def test_tables_of_few_short_texts_pass_through(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(spark, docs, labels).count() == len(texts)
+    assert neardup.near_duplicates(spark, docs).where("kept").count() == len(texts)
