@@ -39,21 +39,21 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def host_suffixes(host: Column) -> Column:
-    """``a.b.c``, ``b.c`` and ``c``."""
+def host_suffixes(host: Column, most: int) -> Column:
+    """``a.b.c``, ``b.c`` and ``c``, those of up to ``most`` labels."""
     labels = F.split(host, r"\.", -1)
     count = F.size(labels)
     return F.transform(
-        F.sequence(F.lit(1), count),
+        F.sequence(F.greatest(F.lit(1), count - most + 1), count),
         lambda i: F.array_join(F.slice(labels, i, count - i + 1), "."),
     )
 
 
-def path_folders(path: Column) -> Column:
-    """The path up to each of its slashes, and the empty path."""
+def path_folders(path: Column, deepest: int) -> Column:
+    """The path up to each of its first ``deepest`` slashes, and the empty path."""
     parts = F.split(path, "/", -1)
     return F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
+        F.sequence(F.lit(0), F.least(F.size(parts) - 1, F.lit(deepest))),
         lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.when(i > 0, "/").otherwise("")),
     )
 
@@ -73,6 +73,9 @@ def judge_urls(
     nor path. Spark broadcasts the rules only while their measured size allows.
     """
     folder = F.regexp_extract("path", "(?s)^(.*/)?", 1)
+    # Longer expressions than those of the rules can't match any.
+    labels, slashes = (F.max(F.size(F.split(part, sign, -1))) for part, sign in (("host", r"\."), (folder, "/")))
+    most, deepest = rules.agg(F.coalesce(labels, F.lit(1)), F.coalesce(slashes - 1, F.lit(0))).first()
     filed = rules.select(
         F.concat("host", "path").alias("rule"),
         F.col("path").alias("rule_path"),
@@ -87,8 +90,8 @@ def judge_urls(
     )
     expressions = F.flatten(
         F.transform(
-            host_suffixes(F.col("host")),
-            lambda h: F.transform(path_folders(F.col("path")), lambda p: F.concat_ws("\n", h, p)),
+            host_suffixes(F.col("host"), max(most, 1)),
+            lambda h: F.transform(path_folders(F.col("path"), max(deepest, 0)), lambda p: F.concat_ws("\n", h, p)),
         )
     )
     matches = (

@@ -298,3 +298,13 @@ def test_tables_of_few_short_texts_pass_through(spark, texts):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, toxic int")
     assert toxicity.score_toxicity(spark, docs, labels).count() == len(texts)
     assert neardup.near_duplicates(spark, docs).where("kept").count() == len(texts)
+
+
+def test_very_long_urls_meet_only_rules_of_their_depth(spark):
+    long = "http://" + "a." * 3000 + "b.com/x/y/" + "z/" * 20_000
+    pages = spark.createDataFrame([(1, long), (2, "http://b.com/x/"), (3, None), (4, "http://com")], "page_id long, url string")
+    rules = [("b.com", "/x/y/z/", "block"), ("com", "", "allow"), ("c.b.com", "/x/y/z/z/z", "block")]
+    rules = spark.createDataFrame(rules, "host string, path string, verdict string")
+    judged = {r["page_id"]: (r["rule"], r["verdict"]) for r in urlrules.judge_urls(pages, rules).collect()}
+    assert judged == {1: ("b.com/x/y/z/", "block"), 2: ("com", "allow"), 3: (None, "allow"), 4: ("com", "allow")}
+    assert {r["rule"] for r in urlrules.judge_urls(pages, rules.limit(0)).collect()} == {None}
