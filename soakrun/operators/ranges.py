@@ -1,9 +1,8 @@
-"""Range joins of time points against [lo, hi] spans.
+"""Time points met with the [lo, hi] spans that cover them.
 
-Spark has no interval join, so spans are cut into fixed time buckets and
-joined on (key, bucket) with the range test as the join condition. Each
-point then meets only the few spans overlapping its bucket, instead of
-every span of its key.
+Spark has no interval join, so spans are cut into fixed time buckets and the
+spans of a bucket are gathered in one short list. A point looks up the list of
+its own bucket, so it meets only the spans near it and stays a single row.
 """
 
 from __future__ import annotations
@@ -17,45 +16,26 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 DEFAULT_BUCKET_SECONDS = 600
 
 
-def epoch_seconds(c: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, free of time zones."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("SECOND", F.expr(EPOCH), col)
+def time_bucket(at: Column, bucket: int) -> Column:
+    """Number of the time bucket holding a TIMESTAMP_NTZ, free of time zones."""
+    return F.floor(F.timestamp_diff("SECOND", F.expr(EPOCH), at) / F.lit(bucket)).cast("long")
 
 
-def bucket_points(points: DataFrame, at: str, bucket: int) -> DataFrame:
-    return points.withColumn("_bkt", F.floor(epoch_seconds(at) / F.lit(bucket)).cast("long"))
-
-
-def bucket_spans(spans: DataFrame, lo: str, hi: str, bucket: int) -> DataFrame:
-    b_lo = F.floor(epoch_seconds(lo) / F.lit(bucket)).cast("long")
-    b_hi = F.floor(epoch_seconds(hi) / F.lit(bucket)).cast("long")
-    return spans.withColumn("_bkt", F.explode(F.sequence(b_lo, F.greatest(b_lo, b_hi))))
-
-
-def range_join(
-    points: DataFrame,
-    spans: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    lo: str,
-    hi: str,
-    how: str = "inner",
-    bucket: int = DEFAULT_BUCKET_SECONDS,
+def covering_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, out: str, bucket: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """Join points to the spans of the same key with ``lo <= at <= hi``.
-
-    ``how`` is 'inner', 'left_semi' or 'left_anti'. Span columns other than
-    the keys must not clash with point columns. A point in a span that
-    covers several buckets still meets that span only once, in its own
-    bucket.
-    """
-    p = bucket_points(points, at, bucket).alias("p")
-    s = bucket_spans(spans, lo, hi, bucket).alias("s")
-    cond = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys]
-    cond += [F.col("p._bkt") == F.col("s._bkt"), F.col(f"p.{at}").between(F.col(f"s.{lo}"), F.col(f"s.{hi}"))]
-    joined = p.join(s, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop("_bkt")
-    span_cols = [c for c in spans.columns if c not in keys]
-    return joined.select("p.*", *[F.col(f"s.{c}") for c in span_cols]).drop("_bkt")
+    """Add ``out``: the spans of the point's key with ``lo <= at <= hi``, as an
+    array of structs of the span's columns other than the keys. It is empty or
+    NULL where no span covers the point; equal spans appear once."""
+    first, last = time_bucket(F.col("lo"), bucket), time_bucket(F.col("hi"), bucket)
+    span = F.struct(*[c for c in spans.columns if c not in keys])
+    lists = (
+        spans.filter(F.col("lo") <= F.col("hi"))
+        .select(*keys, span.alias("_span"), F.explode(F.sequence(first, last)).alias("_bucket"))
+        .groupBy(*keys, "_bucket")
+        .agg(F.collect_set("_span").alias(out))
+    )
+    met = points.withColumn("_bucket", time_bucket(F.col(at), bucket)).join(lists, [*keys, "_bucket"], "left")
+    return met.select(
+        *points.columns, F.filter(out, lambda s: F.col(at).between(s["lo"], s["hi"])).alias(out)
+    )

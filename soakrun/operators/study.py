@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soakrun.operators.ranges import range_join
+from soakrun.operators.ranges import covering_spans
 
 # The logger's fault value; a reading equal to it is not a temperature.
 SENTINEL = -190.504
@@ -35,48 +35,55 @@ def has_sentinel(cells: str = "cells") -> F.Column:
     return F.exists(F.col(cells), lambda x: x.eqNullSafe(F.lit(SENTINEL)))
 
 
+def is_finite(c: str) -> F.Column:
+    """False for NULL, NaN and infinite values."""
+    return F.coalesce(F.abs(F.col(c)) < F.lit(float("inf")), F.lit(False))
+
+
 def phase_bounds(rows: DataFrame, phases: DataFrame) -> DataFrame:
-    """Each phase with lo / hi = time of its first_row / last_row rows.
+    """Each phase with lo / hi = time of its first_row / last_row rows, both
+    looked up in one reading of the rows.
 
     A phase whose bound rows do not exist is dropped (it holds no rows).
     """
-    t = rows.select("workbook_id", "row_no", "time")
-    lo = t.withColumnRenamed("row_no", "first_row").withColumnRenamed("time", "lo")
-    hi = t.withColumnRenamed("row_no", "last_row").withColumnRenamed("time", "hi")
-    return phases.join(lo, ["workbook_id", "first_row"], "inner").join(hi, ["workbook_id", "last_row"], "inner")
-
-
-def label_phases(rows: DataFrame, phases: DataFrame) -> DataFrame:
-    """Rows of every included phase whose time lies in [lo, hi] (ties on a
-    bound time included, so a row can sit in two phases)."""
-    spans = phase_bounds(rows, phases.filter(F.col("included"))).select(
-        "workbook_id", "phase_no", "phase", "current_a", "lo", "hi"
+    ends = phases.select(
+        "workbook_id", "phase_no", "phase", "current_a", "included",
+        F.explode(F.create_map(F.lit("lo"), "first_row", F.lit("hi"), "last_row")).alias("_end", "row_no"),
     )
-    pts = rows.select("workbook_id", "row_no", "time")
-    return range_join(pts, spans, WB, "time", "lo", "hi").select(
-        "workbook_id", "row_no", "phase_no", "phase", "current_a"
+    at = lambda end: F.max(F.when(F.col("_end") == end, F.col("time"))).alias(end)
+    bounds = rows.select("workbook_id", "row_no", "time").join(ends, ["workbook_id", "row_no"], "inner")
+    return bounds.groupBy("workbook_id", "phase_no", "phase", "current_a", "included").agg(at("lo"), at("hi")).filter(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull()
     )
 
 
-def excluded_spans(rows: DataFrame, phases: DataFrame) -> DataFrame:
-    return phase_bounds(rows, phases.filter(~F.col("included"))).select("workbook_id", "lo", "hi")
+def _with_spans(rows: DataFrame, phases: DataFrame) -> DataFrame:
+    return covering_spans(rows, phase_bounds(rows, phases), WB, "time", "_spans")
 
 
-def drop_excluded(labelled: DataFrame, rows: DataFrame, phases: DataFrame) -> DataFrame:
-    """Remove labelled rows covered by an excluded span of their workbook."""
-    timed = labelled.join(rows.select("workbook_id", "row_no", "time"), ["workbook_id", "row_no"], "inner")
-    kept = range_join(timed, excluded_spans(rows, phases), WB, "time", "lo", "hi", how="left_anti")
-    return kept.drop("time")
+def _faulty() -> F.Column:
+    """True for rows inside some excluded span."""
+    return F.coalesce(F.exists("_spans", lambda s: ~s["included"]), F.lit(False))
 
 
-def in_excluded(rows: DataFrame, phases: DataFrame) -> DataFrame:
-    """(workbook_id, row_no) of rows inside some excluded span."""
-    pts = rows.select("workbook_id", "row_no", "time")
-    return range_join(pts, excluded_spans(rows, phases), WB, "time", "lo", "hi", how="left_semi").select(
-        "workbook_id", "row_no"
+def label_phases(rows: DataFrame, phases: DataFrame, exclude: bool = False) -> DataFrame:
+    """Rows once for every included phase whose time range [lo, hi] holds them,
+    with the phase's number, name and current. A row on a bound that two phases
+    share sits in both. With ``exclude``, rows inside an excluded span are left out."""
+    spans = _with_spans(rows, phases)
+    if exclude:
+        spans = spans.filter(~_faulty())
+    phase = F.explode(F.filter("_spans", lambda s: s["included"])).alias("_phase")
+    return spans.select(*rows.columns, phase).select(
+        *rows.columns, "_phase.phase_no", "_phase.phase", "_phase.current_a"
     )
 
 
+def mask_excluded(rows: DataFrame, phases: DataFrame) -> DataFrame:
+    """The rows, without cells where an excluded span covers them."""
+    return _with_spans(rows, phases).withColumn("cells", F.when(~_faulty(), F.col("cells"))).drop("_spans")
+
+
 def pairs(channels: DataFrame) -> DataFrame:
     """Each treated channel with the control channel of the same workbook
     and position (NULL control when the workbook has none there)."""
@@ -93,20 +100,18 @@ def group_rows(
     exclude: bool = True, drop_sentinel_rows: bool = False,
 ) -> DataFrame:
     """Rows of each (workbook, included phase, treated channel) group with the
-    control-minus-treated difference ``d`` (NULL when either reading is NULL
-    or the fault value)."""
-    labelled = label_phases(rows, phases)
-    if exclude:
-        labelled = drop_excluded(labelled, rows, phases)
-    r = rows.select("workbook_id", "row_no", "cells")
+    ``control`` and ``treated`` readings and their difference ``d`` (NULL when
+    either reading is NULL or the fault value)."""
+    labelled = label_phases(rows, phases, exclude)
     if drop_sentinel_rows:
-        r = r.filter(~has_sentinel())
-    data = labelled.join(r, ["workbook_id", "row_no"], "inner")
-    data = data.join(pairs(channels), WB, "inner")
-    ctl = F.try_element_at("cells", F.col("control_column_no").cast("int"))
-    trt = F.try_element_at("cells", F.col("column_no").cast("int"))
-    bad = ctl.eqNullSafe(F.lit(SENTINEL)) | trt.eqNullSafe(F.lit(SENTINEL))
-    return data.withColumn("d", F.when(~bad, ctl - trt)).drop("cells")
+        labelled = labelled.filter(~has_sentinel())
+    data = labelled.drop("time").join(pairs(channels), WB, "inner")
+    data = data.withColumns({
+        "control": F.try_element_at("cells", F.col("control_column_no").cast("int")),
+        "treated": F.try_element_at("cells", F.col("column_no").cast("int")),
+    }).drop("cells")
+    bad = F.col("control").eqNullSafe(F.lit(SENTINEL)) | F.col("treated").eqNullSafe(F.lit(SENTINEL))
+    return data.withColumn("d", F.when(~bad, F.col("control") - F.col("treated")))
 
 
 def groups(workbooks: DataFrame, rows: DataFrame, channels: DataFrame, phases: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from soakrun.sources.tables import table
 GROUP = ["workbook_id", "phase_no", "column_no"]
 CENTRE_PATTERN = "[Cc]entre"
 TOP_K = 10
+# Warming in degrees per square ampere up to which a channel counts as unheated.
+FLAT_SLOPE = 1e-9
 TOP_BLOCK_ROWS = 1 << 16
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -55,7 +57,7 @@ SELECT DISTINCT workbook_id, column_no, label, role FROM study_channels WHERE re
 def label_phases(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook rows assigned to every included phase whose time range holds them."""
     _, rows, _, phases = _tables(spark, folder)
-    return S.label_phases(rows, phases)
+    return S.label_phases(rows.select("workbook_id", "row_no", "time"), phases).drop("time")
 
 
 _BOUNDS_SQL = """
@@ -73,7 +75,7 @@ LABEL_PHASES_SQL = f"WITH {_BOUNDS_SQL} SELECT * FROM lp"
 def exclude_time_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Phase-labelled rows outside every excluded fault span of their workbook."""
     _, rows, _, phases = _tables(spark, folder)
-    return S.drop_excluded(S.label_phases(rows, phases), rows, phases)
+    return S.label_phases(rows.select("workbook_id", "row_no", "time"), phases, exclude=True).drop("time")
 
 
 EXCLUDE_TIME_RANGES_SQL = f"WITH {_BOUNDS_SQL} SELECT * FROM ex"
@@ -94,14 +96,7 @@ WHERE NOT coalesce(list_bool_or(list_transform(cells, lambda x: coalesce(x = -19
 def mask_time_range(spark: SparkSession, folder: str) -> DataFrame:
     """Every workbook reading, blanked inside excluded fault spans."""
     wb, rows, _, phases = _tables(spark, folder)
-    flagged = rows.join(S.in_excluded(rows, phases).withColumn("_masked", F.lit(True)), ["workbook_id", "row_no"], "left")
-    out = S.scan(wb, flagged.drop("_masked")).join(
-        flagged.select("workbook_id", "row_no", "_masked"), ["workbook_id", "row_no"], "inner"
-    )
-    return out.select(
-        "workbook_id", "row_no", "column_no",
-        F.when(F.col("_masked").isNull(), F.col("reading")).alias("reading"),
-    )
+    return S.scan(wb, S.mask_excluded(rows, phases)).select("workbook_id", "row_no", "column_no", "reading")
 
 
 MASK_TIME_RANGE_SQL = f"""
@@ -226,6 +221,55 @@ SELECT workbook_id, column_no, CAST(rank_no AS INTEGER) AS rank_no, row_no, d AS
 """
 
 
+def current_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more current each coated conductor can carry before it gets as
+    hot as the bare one, per workbook, phase and treated channel.
+
+    Heating grows with the square of the current, so a line is fitted to the
+    channel's mean temperature over current squared, each phase weighing the same.
+    ``equal_current`` is where this line reaches the control's mean temperature,
+    ``gain_pct`` the increase over the phase's own current. Both are NULL when the
+    channel saw fewer than two currents or does not warm with current. Phases
+    without current or without complete pairs of readings are left out.
+    """
+    wb, rows, channels, phases = _tables(spark, folder)
+    data = S.group_rows(wb, rows, channels, phases).filter((F.col("current_a") > 0) & S.is_finite("d"))
+    means = data.groupBy(*GROUP, "current_a").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("control").alias("control_mean"), F.avg("treated").alias("treated_mean")
+    )
+    squared = F.col("current_a").cast("double") * F.col("current_a")
+    channel = Window.partitionBy("workbook_id", "column_no")
+    fitted = means.withColumns({
+        "_slope": F.regr_slope("treated_mean", squared).over(channel),
+        "_mean_square": F.avg(squared).over(channel),
+        "_mean_treated": F.avg("treated_mean").over(channel),
+        "_varies": F.min("current_a").over(channel) < F.max("current_a").over(channel),
+    })
+    equal = F.col("_mean_square") + (F.col("control_mean") - F.col("_mean_treated")) / F.col("_slope")
+    current = F.when(F.col("_varies") & (F.col("_slope") > FLAT_SLOPE) & (equal >= 0), F.sqrt(equal))
+    return fitted.withColumn("equal_current", current).select(
+        *GROUP, "current_a", "n", "control_mean", "treated_mean", "equal_current",
+        (100 * (F.col("equal_current") / F.col("current_a") - 1)).alias("gain_pct"),
+    )
+
+
+CURRENT_GAIN_SQL = f"""
+WITH {_BOUNDS_SQL}, {_PAIRS_SQL},
+m AS (SELECT ex.workbook_id, ex.phase_no, pr.column_no, ex.current_a, count(*) AS n,
+  avg(r.cells[pr.control_column_no]) AS control_mean, avg(r.cells[pr.column_no]) AS treated_mean
+  FROM ex JOIN workbook_rows r USING (workbook_id, row_no) JOIN pr USING (workbook_id)
+  WHERE ex.current_a > 0 AND isfinite(r.cells[pr.control_column_no]) AND isfinite(r.cells[pr.column_no])
+    AND r.cells[pr.control_column_no] <> -190.504 AND r.cells[pr.column_no] <> -190.504
+  GROUP BY ALL),
+l AS (SELECT workbook_id, column_no, regr_slope(treated_mean, current_a * current_a) AS slope,
+  regr_intercept(treated_mean, current_a * current_a) AS base
+  FROM m GROUP BY ALL HAVING count(DISTINCT current_a) > 1),
+e AS (SELECT m.*, CASE WHEN slope > 1e-9 AND control_mean >= base THEN sqrt((control_mean - base) / slope) END AS equal_current
+  FROM m LEFT JOIN l USING (workbook_id, column_no))
+SELECT *, 100 * (equal_current / current_a - 1) AS gain_pct FROM e
+"""
+
+
 def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact count and approximate 5/25/50/75/95 % quantiles of control minus
     treated per workbook, included phase and treated channel."""
