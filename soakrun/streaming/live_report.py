@@ -3,13 +3,13 @@ and keep the per-rig plateau report current.
 
 After each micro-batch, the rigs that received rows are recomputed from all
 of their rows so far and their report rows are replaced (a new version per
-rig); rigs without new rows keep their rows. The current report takes, per
+rig); rigs without new rows keep their rows, and these are not read. The current report takes, per
 rig, the rows of the latest committed batch that touched it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -27,12 +27,14 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+RIG_SCHEMA = StructType([StructField("rig_id", LongType())])
+
+
 def current_report(spark: SparkSession, store: EpochStore) -> DataFrame:
     """Per rig, the report rows of the latest committed batch touching it."""
-    commits = store.commits(spark).filter(F.col("rig_id").isNotNull())
-    latest = commits.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("rig_id").orderBy(F.col("epoch").desc()))
-    ).filter(F.col("_r") == 1).select("rig_id", "epoch", "attempt")
+    latest = store.read(spark, "rigs", RIG_SCHEMA).groupBy("rig_id").agg(
+        F.max(F.struct("epoch", "attempt")).alias("_last")
+    ).select("rig_id", "_last.*")
     rows = store.read(spark, "report", REPORT_SCHEMA)
     return rows.join(latest, ["rig_id", "epoch", "attempt"], "inner").select(*REPORT_SCHEMA.fieldNames())
 
@@ -40,15 +42,14 @@ def current_report(spark: SparkSession, store: EpochStore) -> DataFrame:
 def process_batch(spark: SparkSession, store: EpochStore, batch: DataFrame, epoch: int) -> None:
     if store.committed(spark, epoch):
         return
-    attempt = store.new_attempt()
-    store.write(batch.select(*MASTER_SCHEMA.fieldNames()), "rows", epoch, attempt)
-    changed = batch.select("rig_id").distinct()
-    earlier = store.read(spark, "rows", MASTER_SCHEMA).drop("epoch", "attempt")
-    mine = spark.read.schema(MASTER_SCHEMA).parquet(f"{store.path('rows')}/epoch={epoch}/attempt={attempt}")
-    rows = earlier.unionByName(mine).join(changed, ["rig_id"], "left_semi")
-    report = report_a(spark, master_series(rows, block_rows(spark)))
+    attempt, block = store.new_attempt(), block_rows(spark)
+    new = batch.select(*MASTER_SCHEMA.fieldNames())
+    store.add_series_rows(new, "rows", epoch, attempt, "rig_id", "index_sample", block)
+    rigs, rows = store.series_rows(spark, "rows", MASTER_SCHEMA, epoch, attempt, "rig_id")
+    report = report_a(spark, master_series(rows, block))
     store.write(report.select(*REPORT_SCHEMA.fieldNames()), "report", epoch, attempt)
-    store.commit(spark, epoch, attempt, changed)
+    store.write(rigs, "rigs", epoch, attempt)
+    store.commit(spark, epoch, attempt)
 
 
 def run_live_report(

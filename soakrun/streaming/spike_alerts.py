@@ -3,17 +3,17 @@
 Lines arrive as a stream (in any order); the file listing is static. For
 every file touched by a micro-batch, spikes of the coated_b group mean are
 re-evaluated over all of that file's lines so far. A spike start is emitted
-once its decision is final: the line, the line before it and the lines 90
-and 91 before it (where they exist in the file) have all arrived, so later
-lines cannot change it. Each start is emitted once, also across restarts.
+once its decision is final: the 91 lines before it, or all where the file has
+fewer, have arrived, so later lines cannot change it. Each start is emitted once, also across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from soakrun.operators.blocks import blocked
 from soakrun.operators.logs import group_means, name_checks, candidates
 from soakrun.operators.spikes import detect
 from soakrun.session import block_rows
@@ -36,6 +36,17 @@ def valid_files(files: DataFrame) -> DataFrame:
     return name_checks(candidates(files)).filter(F.col("valid"))
 
 
+def decided(lines: DataFrame, block: int) -> DataFrame:
+    """Lines whose ``WINDOW`` + 1 predecessors, or all if fewer, have arrived."""
+    reach = WINDOW + 1
+
+    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
+        return h.withColumn("_behind", F.count(F.lit(1)).over(base.rangeBetween(-reach, -1)))
+
+    counted = blocked(lines.select("file_id", "line_no"), ["file_id"], "line_no", block, reach, 0, fn)
+    return counted.filter(F.col("_behind") == F.least("line_no", F.lit(reach))).select("file_id", "line_no")
+
+
 def starts(lines: DataFrame, files: DataFrame, block: int, final_only: bool) -> DataFrame:
     """Spike starts of coated_b per file by line_no; with ``final_only``,
     only those whose deciding lines have all arrived."""
@@ -43,28 +54,19 @@ def starts(lines: DataFrame, files: DataFrame, block: int, final_only: bool) ->
     sp = detect(means, ["file_id"], "line_no", "coated_b", WINDOW, THRESHOLD, block)
     sp = sp.filter(F.col("start"))
     if final_only:
-        w = Window.partitionBy("file_id").orderBy("line_no")
-        have = means.select(
-            "file_id", "line_no",
-            (F.row_number().over(w) - 1).alias("_before"),
-            F.lag("line_no", WINDOW + 1).over(w).alias("_lag"),
-        )
-        i = F.col("line_no")
-        final = F.when(i >= WINDOW + 1, F.col("_lag") == i - (WINDOW + 1)).otherwise(F.col("_before") == i)
-        sp = sp.join(have.filter(final).select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
+        sp = sp.join(decided(means, block), ["file_id", "line_no"], "left_semi")
     return sp.select("rig_id", "file_id", "line_no", "window_change")
 
 
 def process_batch(spark: SparkSession, store: EpochStore, files: DataFrame, batch: DataFrame, epoch: int) -> None:
     if store.committed(spark, epoch):
         return
-    attempt = store.new_attempt()
-    store.write(batch.select(*LINE_SCHEMA.fieldNames()), "lines", epoch, attempt)
-    touched = batch.select("file_id").distinct()
-    earlier = store.read(spark, "lines", LINE_SCHEMA).drop("epoch", "attempt")
-    mine = spark.read.schema(LINE_SCHEMA).parquet(f"{store.path('lines')}/epoch={epoch}/attempt={attempt}")
-    lines = earlier.unionByName(mine).join(touched, ["file_id"], "left_semi")
-    found = starts(lines, files, block_rows(spark), final_only=True)
+    attempt, block = store.new_attempt(), block_rows(spark)
+    store.add_series_rows(
+        batch.select(*LINE_SCHEMA.fieldNames()), "lines", epoch, attempt, "file_id", "line_no", block
+    )
+    _, lines = store.series_rows(spark, "lines", LINE_SCHEMA, epoch, attempt, "file_id")
+    found = starts(lines, files, block, final_only=True)
     sent = store.read(spark, "alerts", ALERT_SCHEMA).select("file_id", "line_no")
     new = found.join(sent, ["file_id", "line_no"], "left_anti")
     store.write(new, "alerts", epoch, attempt)

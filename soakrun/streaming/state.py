@@ -4,6 +4,10 @@ Every output of micro-batch ``e`` goes to a fresh ``epoch=e/attempt=a``
 folder; a final commit record makes the attempt visible. A replayed batch
 whose epoch is committed writes nothing; one that failed before its commit
 writes a new attempt, and the unfinished one is never read.
+
+Rows that later micro-batches read again are kept in buckets of their series key
+(rig or file), so a micro-batch reads the buckets that it touches and skips the
+folders of all others.
 """
 
 from __future__ import annotations
@@ -12,12 +16,20 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from soakrun.operators.blocks import block_of
 
 PARTS = [StructField("epoch", LongType()), StructField("attempt", StringType())]
-COMMIT_SCHEMA = StructType([StructField("rig_id", LongType())])
+BUCKET = StructField("bucket", IntegerType())
+# A micro-batch for one series reads about this fraction of the rows kept.
+BUCKETS = 256
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(BUCKETS)).alias("bucket")
 
 
 @dataclass(frozen=True)
@@ -33,28 +45,50 @@ class EpochStore:
     def new_attempt(self) -> str:
         return "a" + uuid.uuid4().hex
 
-    def commit(self, spark: SparkSession, epoch: int, attempt: str, rigs: DataFrame | None = None) -> None:
-        # one row with a NULL rig marks the commit even when no rig is named
-        marker = spark.createDataFrame([(None,)], COMMIT_SCHEMA)
-        rows = marker if rigs is None else marker.unionByName(rigs.select(F.col("rig_id").cast("long")))
-        self.write(rows.coalesce(1), "commits", epoch, attempt)
+    def add_series_rows(
+        self, rows: DataFrame, table: str, epoch: int, attempt: str, key: str, pos: str, block: int
+    ) -> None:
+        """Write series rows in buckets of ``key``. Blocks of ``pos`` go to separate
+        tasks, so one long series does not fill a single one."""
+        dealt = rows.withColumn("bucket", bucket_of(key)).repartition("bucket", block_of(F.col(pos), block))
+        dealt.write.mode("errorifexists").partitionBy("bucket").parquet(
+            f"{self.path(table)}/epoch={epoch}/attempt={attempt}"
+        )
+
+    def series_rows(
+        self, spark: SparkSession, table: str, schema: StructType, epoch: int, attempt: str, key: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The keys that an attempt's rows touch, and all rows of these series so far:
+        those of committed attempts and its own."""
+        stored = self._stored(spark, table, StructType([*schema.fields, BUCKET]))
+        own = (F.col("epoch") == epoch) & (F.col("attempt") == attempt)
+        touched = stored.filter(own).select(key, "bucket").distinct()
+        buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+        done = self.commits(spark).unionByName(spark.createDataFrame([(epoch, attempt)], StructType(PARTS)))
+        keys = touched.select(key)
+        rows = stored.filter(F.col("bucket").isin(buckets)).join(done, ["epoch", "attempt"], "left_semi")
+        return keys, rows.join(keys, [key], "left_semi").select(*schema.fieldNames())
+
+    def commit(self, spark: SparkSession, epoch: int, attempt: str) -> None:
+        done = spark.createDataFrame([(epoch, attempt)], StructType(PARTS))
+        done.coalesce(1).write.mode("append").parquet(self.path("commits"))
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        schema = StructType(list(COMMIT_SCHEMA.fields) + PARTS)
         try:
-            return spark.read.schema(schema).parquet(self.path("commits"))
+            return spark.read.schema(StructType(PARTS)).parquet(self.path("commits"))
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], StructType(PARTS))
 
     def committed(self, spark: SparkSession, epoch: int) -> bool:
         return bool(self.commits(spark).filter(F.col("epoch") == epoch).limit(1).count())
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """Rows of committed attempts of ``table``."""
-        full = StructType(list(schema.fields) + PARTS)
+    def _stored(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        full = StructType([*schema.fields, *PARTS])
         try:
-            rows = spark.read.schema(full).parquet(self.path(table))
+            return spark.read.schema(full).parquet(self.path(table))
         except AnalysisException:
-            rows = spark.createDataFrame([], full)
-        done = self.commits(spark).select("epoch", "attempt").distinct()
-        return rows.join(done, ["epoch", "attempt"], "left_semi")
+            return spark.createDataFrame([], full)
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Rows of committed attempts of ``table``."""
+        return self._stored(spark, table, schema).join(self.commits(spark), ["epoch", "attempt"], "left_semi")

@@ -8,12 +8,14 @@ import datetime as dt
 import glob
 import io
 import os
+import re
 import shutil
 import tempfile
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from conftest import duck
 from frames import mismatches
@@ -28,6 +30,7 @@ from soakrun.sources.workbooks import decode_headers, decode_rows
 from soakrun.streaming.ingest_stream import FILES_SCHEMA, run_ingest_stream
 from soakrun.streaming.live_report import run_live_report
 from soakrun.streaming.spike_alerts import run_spike_alerts, starts, valid_files
+from soakrun.streaming.state import EpochStore, bucket_of
 
 
 def scratch() -> str:
@@ -55,6 +58,26 @@ def test_live_report_survives_restart(spark, data_dir):
     assert not mismatches(got, plateaus.plateau_report_a(spark, folder).toPandas())
 
 
+def test_micro_batch_reads_only_the_buckets_it_touches(spark):
+    schema = StructType([StructField("rig_id", LongType()), StructField("index_sample", LongType())])
+    store = EpochStore(scratch())
+    rigs = spark.range(200).select(F.col("id").alias("rig_id"), F.lit(1).cast("long").alias("index_sample"))
+    store.add_series_rows(rigs, "rows", 0, "a0", "rig_id", "index_sample", 100)
+    store.commit(spark, 0, "a0")
+    # rows of an attempt that failed before its commit
+    store.add_series_rows(rigs, "rows", 1, "failed", "rig_id", "index_sample", 100)
+    new = spark.createDataFrame([(7, 2), (7, 3), (900, 1)], schema)
+    store.add_series_rows(new, "rows", 1, "a1", "rig_id", "index_sample", 100)
+    touched, rows = store.series_rows(spark, "rows", schema, 1, "a1", "rig_id")
+    assert sorted(r.rig_id for r in touched.collect()) == [7, 900]
+    assert sorted(map(tuple, rows.collect())) == [(7, 1), (7, 2), (7, 3), (900, 1)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "index_sample" in line)
+    buckets = {r.bucket for r in new.select(bucket_of("rig_id")).collect()}
+    pruned = re.search(r"PartitionFilters: \[.*?bucket#\d+ IN \(([\d,]+)\)", scan)
+    assert pruned and {int(b) for b in pruned[1].split(",")} == buckets
+
+
 def test_spike_alerts_any_arrival_order(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     files = split_table(spark, f"{folder}/log_lines.parquet", 4, "line_no")
