@@ -139,13 +139,23 @@ def run_table(runs: DataFrame, keys: Sequence[str], pos: str, col: str) -> DataF
     )
 
 
+def had_rise(det: Detector) -> F.Column:
+    """Whether a rising row lies within the detector's lookback before a run."""
+    earliest = F.greatest(F.col("run_start") - F.lit(det.lookback), F.lit(0))
+    return F.coalesce(F.col("rise_pos") >= earliest, F.lit(False))
+
+
+def refusal(det: Detector) -> F.Column:
+    """The first test that a run of the run table fails, NULL if it is a plateau."""
+    reason = F.when(F.col("n_rows") < F.lit(det.min_length), "too_short").when(~had_rise(det), "no_recent_rise")
+    if det.drift is not None:
+        reason = reason.when(F.abs(F.col("x_end") - F.col("x_start")) > F.lit(det.drift), "drift")
+    return reason
+
+
 def accepted(runs: DataFrame, det: Detector) -> DataFrame:
     """Filter a run table to the detector's accepted segments."""
-    lo = F.greatest(F.col("run_start") - F.lit(det.lookback), F.lit(0))
-    cond = (F.col("n_rows") >= F.lit(det.min_length)) & F.coalesce(F.col("rise_pos") >= lo, F.lit(False))
-    if det.drift is not None:
-        cond = cond & F.coalesce(F.abs(F.col("x_end") - F.col("x_start")) <= F.lit(det.drift), F.lit(True))
-    return runs.filter(cond)
+    return runs.filter(refusal(det).isNull())
 
 
 def number_by_start(df: DataFrame, keys: Sequence[str], out: str, block: int) -> DataFrame:
@@ -174,5 +184,5 @@ def segment_rows(rows: DataFrame, segs: DataFrame, keys: Sequence[str], block: i
 
 __all__ = [
     "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "Pre", "smoothing_pre", "trend_flags", "with_runs", "run_table",
-    "accepted", "number_by_start", "series_max", "by_block", "segment_rows",
+    "had_rise", "refusal", "accepted", "number_by_start", "series_max", "by_block", "segment_rows",
 ]

@@ -17,7 +17,9 @@ from soakrun.operators.plateaus import (
     Pre,
     accepted,
     by_block,
+    had_rise,
     number_by_start,
+    refusal,
     run_table,
     segment_rows,
     series_max,
@@ -232,6 +234,29 @@ def coating_ageing_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stable run of the live report's detector on both coated channels, with
+    the first test it failed, or its plateau number if it passed all: shows what a
+    change of the detector's settings would let in or keep out."""
+    s, block = series(spark, folder), block_rows(spark)
+
+    def judged(coated: str) -> DataFrame:
+        flags = flags_op(_with_channels(s, coated), KEYS, "seq", coated, LIVE_REPORT, block, smoothing_pre([coated], REPORT_SMOOTH))
+        with persisted(flags):
+            runs = run_table(with_runs(flags, KEYS, "seq"), KEYS, "seq", coated).select(
+                "*", had_rise(LIVE_REPORT).alias("had_rise"), refusal(LIVE_REPORT).alias("reason"),
+                F.abs(F.col("x_end") - F.col("x_start")).alias("drift"),
+            )
+            runs = written(spark, runs, "stable_runs")
+        ids = number_by_start(runs.filter(F.col("reason").isNull()), KEYS, "segment_id", block)
+        return runs.join(ids.select(*KEYS, "run_start", "segment_id"), [*KEYS, "run_start"], "left").select(
+            "rig_id", F.lit(coated).alias("channel"), "first_index", "last_index", "n_rows", "had_rise", "drift",
+            "reason", "segment_id",
+        )
+
+    return judged("coated_a_temp").unionByName(judged("coated_b_temp"))
+
+
 def masked_and_smoothed(cols: list[str]) -> tuple[Pre, tuple[int, int]]:
     """A pre-step that blanks outliers of ``cols`` and then smooths them, and its reach."""
     mb, ma = centred_reach(MASK_WIDTH)
@@ -333,6 +358,25 @@ FROM pts p JOIN series s ON p.rig_id = s.rig_id AND p.seq = s.seq JOIN mk ON p.r
 )
 
 
+def _judged_sql(coated: str) -> str:
+    rise = f"coalesce(r.lr >= greatest(0, r.s0 - {LIVE_REPORT.lookback}), false)"
+    return over_series(
+        f""", smoothed AS (SELECT rig_id, seq, index_sample, time, avg({coated}) OVER (PARTITION BY rig_id ORDER BY seq
+  ROWS BETWEEN 119 PRECEDING AND CURRENT ROW) AS {coated} FROM series),"""
+        + _detector_sql("smoothed", coated, LIVE_REPORT)
+        + f"""
+SELECT r.rig_id, '{coated}' AS channel, r.first_index, r.last_index, r.n_rows, {rise} AS had_rise,
+  abs(r.x1 - r.x0) AS drift, CASE WHEN r.n_rows < 300 THEN 'too_short' WHEN NOT had_rise THEN 'no_recent_rise'
+  WHEN abs(r.x1 - r.x0) > 1.8 THEN 'drift' END AS reason, a.segment_id
+FROM runs r LEFT JOIN acc a ON a.rig_id = r.rig_id AND a.s0 = r.s0"""
+    )
+
+
+SEGMENT_DRIFT_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_judged_sql(coated)})" for coated in ("coated_a_temp", "coated_b_temp")
+)
+
+
 def _pair_sql(coated: str, bare: str, measures: str) -> str:
     """``measures`` of every plateau of a smoothed pair (rows ``s``, segments ``a``)."""
     smooth = ", ".join(

@@ -15,6 +15,7 @@ from soakrun.operators.windows import moving_average as moving_op
 from soakrun.operators.windows import rolling_median as median_op
 from soakrun.plans.common import over_series, series
 from soakrun.session import block_rows
+from soakrun.sources.tables import table
 
 # Widths and thresholds used by the live report and the cleaning step.
 SMOOTH_WIDTH = 120
@@ -23,6 +24,8 @@ MEDIAN_THRESHOLD = 5.0
 MASK_WIDTH = 30
 MASK_THRESHOLD = 1.0
 GRADIENT_SMOOTH = 30
+# Width in pixels of the trend charts.
+CHART_SLOTS = 1000
 
 
 def master_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,3 +297,64 @@ def master_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 MASTER_CSV_EXPORT_SQL = over_series(
     "SELECT rig_id, coated_b_temp, coated_a_temp, bare_a_temp, bare_b_temp, source_file, index_sample, time FROM series"
 )
+
+
+def rig_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rig and calendar day: samples, and the mean and highest temperature of
+    each channel group, in the rig's own unit.
+
+    A sample is taken ``index_sample`` seconds after the rig's start, on a clock
+    without time zone. Samples of a rig that the rig table lacks have no day.
+    """
+    rigs = table(spark, folder, "rigs").select("rig_id", "started_at")
+    taken = F.timestamp_add("SECOND", F.col("index_sample"), F.col("started_at").cast("timestamp_ntz"))
+    days = series(spark, folder).join(rigs, "rig_id", "left").groupBy("rig_id", taken.cast("date").alias("day"))
+    temps = [f(c).alias(f"{c.removesuffix('_temp')}_{name}") for c in TEMPS for name, f in (("mean", F.avg), ("max", F.max))]
+    return days.agg(F.count(F.lit(1)).alias("samples"), *temps)
+
+
+RIG_DAY_SUMMARY_SQL = over_series(
+    "SELECT s.rig_id, CAST(r.started_at + to_seconds(s.index_sample) AS DATE) AS day, count(*) AS samples, "
+    + ", ".join(f"avg({c}_temp) AS {c}_mean, max({c}_temp) AS {c}_max" for c in ("coated_a", "coated_b", "bare_a", "bare_b"))
+    + " FROM series s LEFT JOIN rigs r USING (rig_id) GROUP BY ALL"
+)
+
+
+def trend_chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every temperature series thinned to what a chart of ``CHART_SLOTS`` pixels
+    can show: per slot of equal length the earliest, latest, lowest and highest
+    reading, so that no spike is lost. Equal extremes keep the earliest; a reading
+    kept for several reasons appears once."""
+    readings = table(spark, folder, "master_samples").groupBy("rig_id").agg(
+        F.min("index_sample").alias("_first"), F.max("index_sample").alias("_last")
+    ).join(series(spark, folder), "rig_id")
+    # whole-number division: the slot is exact for series of any length
+    slot = F.expr(f"CAST((index_sample - _first) * {CHART_SLOTS} div (_last - _first + 1) AS INT)").alias("slot")
+    channels = F.explode(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("reading")) for c in TEMPS]))
+    long = readings.select("rig_id", slot, "index_sample", channels.alias("_c")).select(
+        "rig_id", "slot", "index_sample", "_c.*"
+    ).filter(F.col("reading").isNotNull())
+    point = F.struct("index_sample", "reading")
+    kept = long.groupBy("rig_id", "channel", "slot").agg(F.array_distinct(F.array(
+        F.min(point),
+        F.max(point),
+        F.min_by(point, F.struct("reading", "index_sample")),
+        F.max_by(point, F.struct(F.col("reading"), -F.col("index_sample"))),
+    )).alias("_kept"))
+    return kept.select("rig_id", "channel", "slot", F.inline("_kept"))
+
+
+TREND_CHART_POINTS_SQL = over_series(
+    ", ends AS (SELECT rig_id, min(index_sample) AS a, max(index_sample) AS b FROM series GROUP BY rig_id), long AS ("
+    + " UNION ALL ".join(
+        f"SELECT rig_id, '{c}' AS channel, CAST((index_sample - a) * 1000 // (b - a + 1) AS INTEGER) AS slot, "
+        f"index_sample, {c} AS reading FROM series JOIN ends USING (rig_id) WHERE {c} IS NOT NULL"
+        for c in TEMPS
+    )
+    + """), placed AS (SELECT *, row_number() OVER (w ORDER BY index_sample) AS early,
+  row_number() OVER (w ORDER BY index_sample DESC) AS late,
+  row_number() OVER (w ORDER BY reading, index_sample) AS low,
+  row_number() OVER (w ORDER BY reading DESC, index_sample) AS high
+  FROM long WINDOW w AS (PARTITION BY rig_id, channel, slot))
+SELECT rig_id, channel, slot, index_sample, reading FROM placed WHERE least(early, late, low, high) = 1"""
+)

@@ -19,7 +19,7 @@ def _norm_cell(v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return "[" + ",".join("" if x is None else str(x) for x in list(v)) + "]"
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
     if v is pd.NaT:
         return None
