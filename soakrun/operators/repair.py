@@ -20,6 +20,45 @@ def lost_files(files: DataFrame, master: DataFrame) -> DataFrame:
     return readable.join(stored, ["rig_id", "file_name"], "left_anti")
 
 
+# Stored readings may be rounded to three decimals.
+ROUNDING = 0.0005
+TEMPERATURES = ["coated_a", "coated_b", "bare_a", "bare_b"]
+
+
+def compared_copies(series: DataFrame, kept: DataFrame, files: DataFrame, block: int) -> DataFrame:
+    """Per file, the rows that a master series holds of it against the lines
+    (``kept``) that an ingest of its present copy would keep.
+
+    The n-th stored row is set against the n-th kept line. ``missing`` counts the
+    lines beyond the stored rows, ``differing`` the pairs whose temperatures differ
+    by more than rounding."""
+    readings = F.struct(*TEMPERATURES)
+    stored = series.withColumnsRenamed({"source_file": "file_name"} | {f"{t}_temp": t for t in TEMPERATURES}).join(
+        files.select("file_id", "rig_id", "file_name"), ["rig_id", "file_name"]
+    )
+    both = stored.select("file_id", F.lit(True).alias("_stored"), F.col("index_sample").alias("_at"), readings.alias("_row"))
+    both = both.unionByName(
+        kept.select("file_id", F.lit(False).alias("_stored"), F.col("line_no").alias("_at"), readings.alias("_row"))
+    ).withColumn("_piece", block_of(F.col("_at"), block))
+    placed = number_rows(both, ["file_id", "_stored"], ["_at"], ["_piece"], "_n")
+    pairs = placed.groupBy("file_id", "_n").agg(
+        F.max(F.when(F.col("_stored"), F.col("_row"))).alias("_old"),
+        F.max(F.when(~F.col("_stored"), F.col("_row"))).alias("_new"),
+    )
+    differs = F.lit(False)
+    for t in TEMPERATURES:
+        old, new = F.col(f"_old.{t}"), F.col(f"_new.{t}")
+        differs |= (old.isNull() != new.isNull()) | F.coalesce(F.abs(old - new) > F.lit(ROUNDING), F.lit(False))
+    paired = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    counts = pairs.groupBy("file_id").agg(
+        F.count("_old").alias("stored"), F.count("_new").alias("current"), F.count_if(paired & differs).alias("differing")
+    )
+    return files.join(counts, "file_id").select(
+        "rig_id", "file_id", "file_name", "stored", "current",
+        F.greatest(F.col("current") - F.col("stored"), F.lit(0)).alias("missing"), "differing",
+    )
+
+
 def renumbered(series: DataFrame, recovered: DataFrame, block: int) -> DataFrame:
     """Stored samples (a master series) and recovered lines (cleaned group means)
     in one table of master rows.
