@@ -56,6 +56,13 @@ def parse_hms(text: str | Column) -> Column:
     )
 
 
+def seconds_of_day(text: str | Column) -> Column:
+    """'HH:MM:SS' between optional spaces as seconds after midnight; NULL when malformed."""
+    t = F.trim(_col(text))
+    hours, minutes, seconds = (F.substring(t, at, 2).try_cast("long") for at in (1, 4, 7))
+    return F.when(t.rlike(HMS_PATTERN) & (F.length(t) == 8), hours * 3600 + minutes * 60 + seconds)
+
+
 def parse_minute_clock(text: str | Column) -> Column:
     """'MM:SS[.f]' to 1900-01-01 00:MM:SS.f as TIMESTAMP_NTZ; no hour is inferred."""
     t = _col(text)
