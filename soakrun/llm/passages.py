@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from soakrun.llm.names import free_name
 from soakrun.session import written
 from soakrun.sources.tables import table
 
@@ -116,9 +117,9 @@ def cut_repeated_passages(
     document keeps. A null text stays null; a text may become empty, its row
     stays. A column named ``removed_spans`` is replaced.
     """
-    keyed = documents.drop("removed_spans", "_doc", "_units").withColumn(
-        "_doc", F.xxhash64("doc_id", "text")
-    )
+    given = documents.drop("removed_spans")
+    key, repeats = free_name(given, "_doc"), free_name(given, "_units")
+    keyed = given.withColumn(key, F.xxhash64("doc_id", "text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def cut_repeated_passages(
                     }
                 )
 
-    found = keyed.select("doc_id", "_doc", "text").mapInArrow(
+    found = keyed.select("doc_id", F.col(key).alias("_doc"), "text").mapInArrow(
         units, f"digest long, doc_id {kind}, _doc long, unit int"
     )
     place = F.struct("doc_id", "_doc", "unit")
@@ -147,17 +148,17 @@ def cut_repeated_passages(
     again = (
         found.join(firsts, "digest")
         .where(place != F.col("first"))
-        .groupBy("_doc")
-        .agg(F.collect_set("unit").alias("_units"))
+        .groupBy(F.col("_doc").alias(key))
+        .agg(F.collect_set("unit").alias(repeats))
     )
-    columns = [c for c in keyed.columns if c != "_doc"]
-    joined = keyed.join(again, "_doc", "left").select(*columns, "_units")
+    columns = given.columns
+    joined = keyed.join(again, key, "left").select(*columns, repeats)
     text_at = columns.index("text")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = batch.column("text").to_pylist(), []
-            for i, repeated in enumerate(batch.column("_units").to_pylist()):
+            for i, repeated in enumerate(batch.column(repeats).to_pylist()):
                 spans.append(repeated_spans(texts[i], repeated, least_words) if repeated else [])
                 at, kept = 0, []
                 for start, end in spans[-1]:

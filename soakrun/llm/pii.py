@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soakrun.llm.names import free_name
 from soakrun.sources.tables import table
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -118,22 +119,23 @@ def spans_of(text: Column, kind: str) -> Column:
 SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,score:double>>"
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``personal_data``: all spans, by start and kind.
+def find_personal_data(documents: DataFrame, name: str = "personal_data") -> DataFrame:
+    """``documents`` with column ``name``: all spans, by start and kind.
 
-    A null text has none. Spans of different kinds may overlap. A column named
-    ``personal_data`` is replaced; others stay as they are.
+    A null text has none. Spans of different kinds may overlap. A column of that
+    name is replaced; others stay as they are.
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*[spans_of(text, kind) for kind in KINDS])
-    return documents.withColumn("personal_data", F.sort_array(found))
+    return documents.withColumn(name, F.sort_array(found))
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with each span of personal data replaced by its kind in
     square brackets; of overlapping spans, the first names the whole stretch.
     A null text stays null."""
-    spans = F.col("personal_data")
+    name = free_name(documents, "personal_data")
+    spans = F.col(name)
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
 
     def follow(seen: Column, span: Column) -> Column:
@@ -153,10 +155,10 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         return F.concat(F.array_join(seen["parts"], ""), rest)
 
     masked = F.aggregate(spans, start, follow, finish)
-    found = find_personal_data(documents)
+    found = find_personal_data(documents, name)
     return found.withColumn(
         "text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
-    ).drop("personal_data")
+    ).drop(name)
 
 
 def _listed(spans: Column) -> Column:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soakrun.llm.names import free_name
+
 OUTER, INNER = 5, 2
 #: Letters of scripts written without spaces; each is a unit of its own.
 UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
@@ -35,7 +37,8 @@ def with_anchors(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the anchors of column ``text`` as structs of ``position``
     (in units, from 0) and ``hash``, in order. A text of fewer than ``OUTER``
     units is one anchor as a whole; an empty or null text has none."""
-    inner, size = F.col("_inner"), F.size("_inner")
+    words, pairs = free_name(texts, "_units"), free_name(texts, "_inner")
+    inner, size = F.col(pairs), F.size(pairs)
     span = OUTER - INNER
 
     def at(i: Column, step: int) -> Column:
@@ -57,24 +60,24 @@ def with_anchors(texts: DataFrame, text: str, name: str) -> DataFrame:
     )
     whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(text).alias("hash")))
     return (
-        texts.withColumn("_units", units(F.coalesce(F.col(text), F.lit(""))))
-        .withColumn("_units", F.transform("_units", lambda w: F.xxhash64(w)))
+        texts.withColumn(words, units(F.coalesce(F.col(text), F.lit(""))))
+        .withColumn(words, F.transform(words, lambda w: F.xxhash64(w)))
         .withColumn(
-            "_inner",
+            pairs,
             F.zip_with(
-                "_units",
-                F.slice("_units", INNER, F.greatest(F.size("_units"), F.lit(1))),
+                words,
+                F.slice(words, INNER, F.greatest(F.size(words), F.lit(1))),
                 lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)),
             ),
         )
-        .withColumn("_inner", F.filter("_inner", lambda h: h.isNotNull()))
+        .withColumn(pairs, F.filter(pairs, lambda h: h.isNotNull()))
         .withColumn(
             name,
             F.when(size > span, anchors)
             .when(F.length(F.coalesce(F.col(text), F.lit(""))) > 0, whole)
             .otherwise(F.array().cast("array<struct<position:int,hash:bigint>>")),
         )
-        .drop("_units", "_inner")
+        .drop(words, pairs)
     )
 
 
@@ -82,12 +85,13 @@ def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the smallest ``KEPT`` anchor hashes of column ``text`` in
     hexadecimal, in order. Equal texts have equal fingerprints; the fingerprint
     of an empty or null text is empty."""
-    found = with_anchors(texts, text, "_anchors")
+    anchors = free_name(texts, "_anchors")
+    found = with_anchors(texts, text, anchors)
     codes = F.transform(
-        "_anchors", lambda a: F.lower(F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 1, DIGITS))
+        anchors, lambda a: F.lower(F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 1, DIGITS))
     )
     smallest = F.slice(F.sort_array(F.array_distinct(codes)), 1, KEPT)
-    return found.withColumn(name, F.array_join(smallest, "")).drop("_anchors")
+    return found.withColumn(name, F.array_join(smallest, "")).drop(anchors)
 
 
 def likeness(one: Column, other: Column) -> Column:
