@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from soakrun.operators.timeshift import best_shifts
-from soakrun.operators.wallclock import wall_clock
+from soakrun.operators.wallclock import logged_seconds, with_gaps
 
 FILES = "file_id long, rig_id long, file_name string, header array<string>, name_time timestamp_ntz"
 READINGS = "rig_id long, pair_no int, row_no long, reading double"
@@ -28,7 +28,7 @@ def test_lines_get_dates_across_midnight_and_back(spark, block):
          (2, 0, ["00:00:01", "5", "8"]), (3, 0, ["00:00:01", "5", "8"])],
         "file_id long, line_no long, cells array<string>",
     )
-    rows = wall_clock(lines, files, block).orderBy("logged_at").collect()
+    rows = with_gaps(logged_seconds(lines, files, block), block).orderBy("logged_at").collect()
     found = [(r.logged_at, r.lines, r.coated_a_temp, r.bare_a_temp, r.coated_b_temp, r.gap_seconds) for r in rows]
     assert found == [
         (dt.datetime(2025, 3, 1, 23, 59, 59), 2, 3.0, 3.0, None, None),
