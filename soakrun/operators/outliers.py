@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soakrun.operators.blocks import BLK, blocked
-from soakrun.operators.windows import centred_reach, check_width, rolling_median_block
+from soakrun.operators.windows import rolling_median
 
 
 def median_test(
@@ -17,13 +16,7 @@ def median_test(
     """Add ``rolling_median`` of ``col`` and ``outcome``: 'kept' when the
     reading is present and strictly within ``threshold`` of the median,
     'missing' when the reading is NULL, else 'outlier'."""
-    check_width(width)
-    before, after = centred_reach(width)
-
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return rolling_median_block(h, keys, pos, [col], width, ["rolling_median"])
-
-    out = blocked(df, keys, pos, block, before, after, fn).drop(BLK)
+    out = rolling_median(df, keys, pos, col, width, block)
     x = F.col(col)
     outcome = (
         F.when(x.isNull(), F.lit("missing"))
@@ -38,14 +31,8 @@ def mask_outliers(
 ) -> DataFrame:
     """Blank each reading of ``cols`` not strictly within ``threshold`` of its
     own column's centred rolling median; every row is kept."""
-    check_width(width)
-    before, after = centred_reach(width)
-
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        meds = [f"_med_{c}" for c in cols]
-        h = rolling_median_block(h, keys, pos, cols, width, meds)
-        return h.withColumns(
-            {c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(threshold), F.col(c)) for c in cols}
-        ).drop(*meds)
-
-    return blocked(df, keys, pos, block, before, after, fn).drop(BLK)
+    meds = [f"_med_{c}" for c in cols]
+    out = rolling_median(df, keys, pos, cols, width, block, meds)
+    return out.withColumns(
+        {c: F.when(F.abs(F.col(c) - F.col(f"_med_{c}")) < F.lit(threshold), F.col(c)) for c in cols}
+    ).drop(*meds)

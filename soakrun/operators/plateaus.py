@@ -7,14 +7,16 @@ lookback, and whose reading did not drift too far between its ends.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, WindowSpec
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType
 
-from soakrun.operators.blocks import BLK, block_of, blocked, last_where_many, number_rows
-from soakrun.operators.windows import centred_reach, check_width, first_difference, frame_means, trailing_reach
+from soakrun.operators.blocks import BLK, Arrays, block_of, blocked_arrays, last_where_many, number_rows
+from soakrun.operators.windows import centred_reach, check_width, first_difference, frame_mean, trailing_reach
 
 
 @dataclass(frozen=True)
@@ -57,52 +59,87 @@ DEFAULTS = Detector(smooth=30, gradient=30, centred=True, stable=0.02, min_lengt
 NOTEBOOK = Detector(smooth=30, gradient=30, centred=False, stable=0.02, min_length=120, rise=0.07, lookback=600, drift=None)
 
 
-def add_trend(h: DataFrame, base: WindowSpec, col: str, det: Detector) -> DataFrame:
-    """Add ``g``, ``stable`` and ``rising`` inside a blocked evaluation."""
-    check_width(det.smooth)
-    check_width(det.gradient)
-    h = frame_means(h, [col], base, trailing_reach(det.smooth), ["_s"])
-    h = h.withColumn("_d", first_difference("_s", base))
-    h = frame_means(h, ["_d"], base, det.gradient_reach(), ["g"])
-    return h.withColumn("stable", F.abs("g") < F.lit(det.stable)).withColumn(
-        "rising", F.col("g") > F.lit(det.rise)
-    ).drop("_s", "_d")
-
-
-Pre = Callable[[DataFrame, WindowSpec], DataFrame]
+# Columns that a step reads and replaces, the step, and how far it reaches.
+Pre = tuple[Sequence[str], Callable[[Arrays], Arrays], tuple[int, int]]
 
 
-def smoothing_pre(cols: Sequence[str], width: int) -> tuple[Pre, tuple[int, int]]:
+def smoothing_pre(cols: Sequence[str], width: int) -> Pre:
     """A pre-step replacing ``cols`` by their trailing mean over ``width`` rows."""
     check_width(width)
-
-    def pre(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return frame_means(h, cols, base, trailing_reach(width), cols)
-
-    return pre, trailing_reach(width)
+    reach = trailing_reach(width)
+    return cols, lambda x: {c: frame_mean(x[c], reach) for c in cols}, reach
 
 
 def trend_flags(
-    series: DataFrame, keys: Sequence[str], pos: str, col: str, det: Detector, block: int,
-    pre: tuple[Pre, tuple[int, int]] | None = None,
+    series: DataFrame, keys: Sequence[str], pos: str, col: str, det: Detector, block: int, pre: Pre | None = None
 ) -> DataFrame:
     """Per row ``g``, ``stable`` and ``rising`` for ``col``; keeps ``_blk``.
+    ``stretch`` numbers the stretches of rows in a block that are alike in both flags.
 
-    ``pre`` is an optional (step, (before, after)) evaluated first in the same
-    blocked pass, such as a smoothing of the input columns; its reach is
-    added to the detector's.
+    ``pre`` is an optional step evaluated first in the same blocked pass, such
+    as a smoothing of the input columns; its reach is added to the detector's.
     """
+    check_width(det.smooth)
+    check_width(det.gradient)
+    cols, step, (pb, pa) = pre or ([], dict, (0, 0))
     before, after = det.reach()
-    if pre is not None:
-        step, (pb, pa) = pre
-        before, after = before + pb, after + pa
+    smooth, gradient, stable, rise = trailing_reach(det.smooth), det.gradient_reach(), det.stable, det.rise
 
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        if pre is not None:
-            h = pre[0](h, base)
-        return add_trend(h, base, col, det)
+    def fn(x: Arrays) -> Arrays:
+        new = step({c: x[c] for c in cols})
+        g = frame_mean(first_difference(frame_mean(new.get(col, x[col]), smooth)), gradient)
+        flags = {"stable": np.abs(g) < stable, "rising": g > rise}
+        changes = np.diff(flags["stable"], prepend=False) | np.diff(flags["rising"], prepend=False)
+        return new | flags | {"g": g, "stretch": np.cumsum(changes)}
 
-    return blocked(series, keys, pos, block, before, after, fn)
+    outs = {c: DoubleType() for c in cols} | {
+        "g": DoubleType(), "stable": BooleanType(), "rising": BooleanType(), "stretch": LongType()
+    }
+    return blocked_arrays(series, keys, pos, block, before + pb, after + pa, [*{*cols, col}], fn, outs)
+
+
+def stretches(
+    flags: DataFrame, keys: Sequence[str], pos: str, col: str, means: dict[str, Column], highest: dict[str, Column]
+) -> DataFrame:
+    """One row per stretch of :func:`trend_flags`: bounds, length, endpoint readings
+    and what :func:`stretch_runs` needs for the ``means`` and ``highest`` values of
+    runs. Each map task collapses its stretches before the shuffle."""
+    return flags.groupBy(*keys, BLK, "stretch", "stable", "rising").agg(
+        F.min(pos).alias("start"),
+        F.max(pos).alias("end"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by("index_sample", pos).alias("first_index"),
+        F.max_by("index_sample", pos).alias("last_index"),
+        F.min_by(col, pos).alias("x_start"),
+        F.max_by(col, pos).alias("x_end"),
+        *[agg(x).alias(f"{name}_{part}") for name, x in means.items() for part, agg in (("sum", F.sum), ("n", F.count))],
+        *[F.max(x).alias(name) for name, x in highest.items()],
+    )
+
+
+def stretch_runs(
+    parts: DataFrame, keys: Sequence[str], means: Iterable[str], highest: Iterable[str]
+) -> DataFrame:
+    """The run table, put together from stretches, with ``means`` and ``highest``."""
+    df = last_where_many(parts, keys, "start", {
+        "_last_unstable": (~F.col("stable"), F.col("end")),
+        "_rise": (F.col("rising"), F.col("end")),
+    })
+    df = df.filter("stable").withColumns({
+        "run_start": F.coalesce(F.col("_last_unstable") + 1, F.lit(0).cast("long")),
+        "rise_pos": F.when(F.col("rising"), F.col("start")).otherwise(F.col("_rise")),
+    })
+    return df.groupBy(*keys, "run_start").agg(
+        F.max("end").alias("run_end"),
+        F.sum("n_rows").alias("n_rows"),
+        F.min_by("first_index", "start").alias("first_index"),
+        F.max_by("last_index", "start").alias("last_index"),
+        F.min_by("x_start", "start").alias("x_start"),
+        F.max_by("x_end", "start").alias("x_end"),
+        F.min_by("rise_pos", "start").alias("rise_pos"),
+        *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in means],
+        *[F.max(name).alias(name) for name in highest],
+    )
 
 
 def with_runs(flags: DataFrame, keys: Sequence[str], pos: str) -> DataFrame:
@@ -176,13 +213,7 @@ def by_block(segs: DataFrame, block: int) -> DataFrame:
     return segs.withColumn(BLK, F.explode(blocks))
 
 
-def segment_rows(rows: DataFrame, segs: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
-    """Rows of accepted segments, tagged with ``segment_id``."""
-    ids = by_block(segs, block).select(*keys, BLK, "run_start", "segment_id")
-    return rows.filter(F.col("stable")).join(ids, [*keys, BLK, "run_start"], "inner")
-
-
 __all__ = [
-    "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "Pre", "smoothing_pre", "trend_flags", "with_runs", "run_table",
-    "had_rise", "refusal", "accepted", "number_by_start", "series_max", "by_block", "segment_rows",
+    "Detector", "LIVE_REPORT", "DEFAULTS", "NOTEBOOK", "Pre", "smoothing_pre", "trend_flags", "stretches", "stretch_runs", "with_runs", "run_table",
+    "had_rise", "refusal", "accepted", "number_by_start", "series_max", "by_block",
 ]

@@ -2,24 +2,28 @@
 medians and first differences, all evaluated block-wise.
 
 Sliding aggregates over a frame of ``w`` rows cost O(w) per row in Spark's
-window operator. Means are instead added up in two steps: sums over short runs
-of about sqrt(w) rows, then over the runs that make up the frame. Nothing is
-subtracted, so a reading affects only the frames that hold it, however large
-it is, and a frame of one row gives its value unchanged. Medians are taken by
-pandas, one call per block.
+window operator. Spark cuts the series into blocks instead, and numpy adds up
+each block's frames in two steps: sums over short runs of about sqrt(w) rows,
+then over the runs that make up the frame. Nothing is subtracted, so a reading
+affects only the frames that hold it, however large it is, and a frame of one
+row gives its value unchanged. Missing readings are NaN in the arrays.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
+import sys
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
-from soakrun.operators.blocks import BLK, blocked
+from soakrun.operators.blocks import BLK, Arrays, blocked_arrays
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def check_width(width: int) -> None:
@@ -38,73 +42,56 @@ def centred_reach(width: int) -> tuple[int, int]:
     return width // 2, (width - 1) // 2
 
 
-def frame_means(
-    h: DataFrame, cols: Sequence[str], base: WindowSpec, reach: tuple[int, int], outs: Sequence[str]
-) -> DataFrame:
-    """Add ``outs`` = means of the non-NULL values of ``cols`` over the frame
-    from ``reach[0]`` rows before to ``reach[1]`` rows after each row, cut off
-    at the ends of the series; NULL when all its values are NULL."""
+def _added(x: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
+    """Per row, the sum of the rows that lie ``offsets`` rows before it."""
+    out = np.zeros(len(x))
+    for k in offsets:
+        if k < len(x):
+            out[k:] += x[: len(x) - k]
+    return out
+
+
+def _trailing_sums(x: np.ndarray, first: int, rows: int) -> np.ndarray:
+    """Sums of ``rows`` rows, of which the latest lies ``first`` rows back."""
+    step = math.isqrt(rows)
+    whole = first + rows - rows % step
+    return _added(_added(x, range(step)), range(first, whole, step)) + _added(x, range(whole, first + rows))
+
+
+def frame_mean(x: np.ndarray, reach: tuple[int, int]) -> np.ndarray:
+    """Mean of the readings from ``reach[0]`` rows before to ``reach[1]`` rows
+    after each row, cut off at the ends of the series; missing when all are."""
     before, after = reach
-    sides = [(F.lag, 0, before + 1)] + ([(F.lead, 1, after)] if after else [])
-    terms = {}
-    for c, o in zip(cols, outs, strict=True):
-        terms[f"_s_{o}"] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        terms[f"_n_{o}"] = F.col(c).isNotNull().cast("int")
-    h = h.withColumns(terms)
-
-    def total(name: str, shift, offsets: Sequence[int]) -> Column:
-        zero = 0.0 if name.startswith("_s_") else 0
-        return reduce(add, [shift(name, k, zero).over(base) if k else F.col(name) for k in offsets])
-
-    runs, sums = {}, {t: [] for t in terms}
-    for side, (shift, first, rows) in enumerate(sides):
-        step = math.isqrt(rows)
-        whole = first + rows - rows % step
-        for t in terms:
-            run = f"{t}_{side}"
-            runs[run] = total(t, shift, range(step))
-            sums[t].append(total(run, shift, range(first, whole, step)))
-            if rows % step:
-                sums[t].append(total(t, shift, range(whole, first + rows)))
-    h = h.withColumns(runs).withColumns({t: reduce(add, parts) for t, parts in sums.items()})
-    means = {o: F.when(F.col(f"_n_{o}") > 0, F.col(f"_s_{o}") / F.col(f"_n_{o}")) for o in outs}
-    return h.withColumns(means).drop(*terms, *runs)
-
-
-def first_difference(c: str | Column, base: WindowSpec) -> Column:
-    """x(i) - x(i-1); 0 at the first row or where either value is NULL."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(x - F.lag(x, 1).over(base), F.lit(0.0))
-
-
-def rolling_median_block(
-    h: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], width: int, outs: Sequence[str]
-) -> DataFrame:
-    """Add centred rolling medians of ``cols`` as ``outs`` inside a blocked
-    evaluation, one pandas call per (key, block) group.
+    missing = np.isnan(x)
 
-    Spark's window operator re-aggregates a sliding frame for every row;
-    pandas keeps a sorted window and updates it per row. The groups are the
-    halo-extended blocks, so their size is bounded by the block size and the
-    result keeps the blocks' partitioning for any following windows.
-    """
-    import pandas as pd
-    from pyspark.sql.types import DoubleType, StructField, StructType
+    def total(values: np.ndarray) -> np.ndarray:
+        sums = _trailing_sums(values, 0, before + 1)
+        return sums + _trailing_sums(values[::-1], 1, after)[::-1] if after else sums
+
+    sums, n = total(np.where(missing, 0.0, x)), total(~missing)
+    return np.divide(sums, n, out=np.full(len(x), np.nan), where=n > 0)
 
-    check_width(width)
-    existing = [f for f in h.schema.fields if f.name not in outs]
-    schema = StructType(existing + [StructField(o, DoubleType(), True) for o in outs])
-    names = [f.name for f in existing]
-    pairs = list(zip(cols, outs))
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(pos, kind="stable").reset_index(drop=True)
-        for c, o in pairs:
-            x = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
-            pdf[o] = x.rolling(width, center=True, min_periods=1).median()
-        return pdf[names + list(outs)]
+def first_difference(x: np.ndarray) -> np.ndarray:
+    """x(i) - x(i-1); 0 at the first row or where either value is missing."""
+    d = np.diff(x, prepend=np.nan)
+    return np.where(np.isnan(d), 0.0, d)
 
-    return h.groupBy(*keys, BLK).applyInPandas(fn, schema)
+
+def frame_median(x: np.ndarray, width: int) -> np.ndarray:
+    """Centred rolling median of the readings. pandas keeps a sorted window and
+    updates it per row."""
+    return pd.Series(x, dtype="float64").rolling(width, center=True, min_periods=1).median().to_numpy()
+
+
+def _means(
+    df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], reach: tuple[int, int], block: int
+) -> DataFrame:
+    def fn(x: Arrays) -> Arrays:
+        return {c: frame_mean(x[c], reach) for c in cols}
+
+    out = blocked_arrays(df, keys, pos, block, *reach, cols, fn, {c: DoubleType() for c in cols})
+    return out.select(*df.columns)
 
 
 def moving_average(
@@ -112,11 +99,7 @@ def moving_average(
 ) -> DataFrame:
     """Replace ``cols`` by their trailing mean over ``width`` rows (NULLs skipped)."""
     check_width(width)
-
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return frame_means(h, cols, base, trailing_reach(width), cols)
-
-    return blocked(df, keys, pos, block, *trailing_reach(width), fn).drop(BLK)
+    return _means(df, keys, pos, cols, trailing_reach(width), block)
 
 
 def centred_average(
@@ -124,24 +107,23 @@ def centred_average(
 ) -> DataFrame:
     """Replace ``cols`` by their centred mean over ``width`` rows."""
     check_width(width)
-
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return frame_means(h, cols, base, centred_reach(width), cols)
-
-    return blocked(df, keys, pos, block, *centred_reach(width), fn).drop(BLK)
+    return _means(df, keys, pos, cols, centred_reach(width), block)
 
 
 def rolling_median(
-    df: DataFrame, keys: Sequence[str], pos: str, col: str, width: int, block: int, out: str = "rolling_median"
+    df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str] | str, width: int, block: int,
+    out: Sequence[str] | str = "rolling_median",
 ) -> DataFrame:
-    """Add the centred rolling median of ``col`` as ``out``."""
+    """Add the centred rolling medians of ``cols`` as ``out`` (one name or several)."""
     check_width(width)
-    before, after = centred_reach(width)
+    cols, outs = ([x] if isinstance(x, str) else list(x) for x in (cols, out))
 
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        return rolling_median_block(h, keys, pos, [col], width, [out])
+    def fn(x: Arrays) -> Arrays:
+        return {o: frame_median(x[c], width) for c, o in zip(cols, outs, strict=True)}
 
-    return blocked(df, keys, pos, block, before, after, fn).drop(BLK)
+    return blocked_arrays(
+        df, keys, pos, block, *centred_reach(width), cols, fn, {o: DoubleType() for o in outs}
+    ).drop(BLK)
 
 
 def gradient(
@@ -151,8 +133,9 @@ def gradient(
     ``gradient_smooth`` (its trailing mean over ``smooth`` rows)."""
     check_width(smooth)
 
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        h = h.withColumn("gradient", first_difference(col, base))
-        return frame_means(h, ["gradient"], base, trailing_reach(smooth), ["gradient_smooth"])
+    def fn(x: Arrays) -> Arrays:
+        change = first_difference(x[col])
+        return {"gradient": change, "gradient_smooth": frame_mean(change, trailing_reach(smooth))}
 
-    return blocked(df, keys, pos, block, smooth, 0, fn).drop(BLK)
+    outs = {"gradient": DoubleType(), "gradient_smooth": DoubleType()}
+    return blocked_arrays(df, keys, pos, block, smooth, 0, [col], fn, outs).drop(BLK)

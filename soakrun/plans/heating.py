@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
-from soakrun.operators.blocks import BLK, blocked
+from soakrun.operators.blocks import BLK, Arrays, blocked_arrays
 from soakrun.operators.peaks import local_maxima, prominences, spaced_peaks
 from soakrun.operators.series import KEYS
-from soakrun.operators.windows import first_difference, frame_means, trailing_reach
+from soakrun.operators.windows import first_difference, frame_mean, trailing_reach
 from soakrun.plans.common import series
 from soakrun.plans.plateaus import masked_and_smoothed
 from soakrun.plans.series import GRADIENT_SMOOTH
@@ -23,17 +25,19 @@ START_ROWS = 50
 def heating_rates(samples: DataFrame, block: int) -> DataFrame:
     """The smoothed change of coated_a per sample (``rate``), outliers masked, and
     the sample number ``START_ROWS`` rows earlier (``start_index``)."""
-    smooth, (before, after) = masked_and_smoothed(["coated_a_temp"])
+    cols, smooth, (before, after) = masked_and_smoothed(["coated_a_temp"])
+    reach = trailing_reach(GRADIENT_SMOOTH)
 
-    def fn(h: DataFrame, base: WindowSpec) -> DataFrame:
-        h = smooth(h, base).withColumn("_change", first_difference("coated_a_temp", base))
-        h = frame_means(h, ["_change"], base, trailing_reach(GRADIENT_SMOOTH), ["rate"])
-        earlier = F.coalesce(F.lag("index_sample", START_ROWS).over(base), F.first("index_sample").over(base))
-        return h.withColumn("start_index", earlier)
+    def fn(x: Arrays) -> Arrays:
+        rate = frame_mean(first_difference(smooth(x)["coated_a_temp"]), reach)
+        earlier = np.maximum(np.arange(len(rate)) - START_ROWS, 0)
+        return {"rate": rate, "start_index": x["index_sample"][earlier]}
 
-    reach = max(before + GRADIENT_SMOOTH, START_ROWS)
     columns = samples.select(*KEYS, "seq", "index_sample", "coated_a_temp")
-    return blocked(columns, KEYS, "seq", block, reach, after, fn).drop(BLK, "_change", "coated_a_temp")
+    return blocked_arrays(
+        columns, KEYS, "seq", block, max(before + GRADIENT_SMOOTH, START_ROWS), after, [*cols, "index_sample"], fn,
+        {"rate": DoubleType(), "start_index": LongType()},
+    ).drop(BLK, "coated_a_temp")
 
 
 def heat_up_peaks(spark: SparkSession, folder: str) -> DataFrame:
