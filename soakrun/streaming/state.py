@@ -66,8 +66,9 @@ class EpochStore:
         buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
         done = self.commits(spark).unionByName(spark.createDataFrame([(epoch, attempt)], StructType(PARTS)))
         keys = touched.select(key)
-        rows = stored.filter(F.col("bucket").isin(buckets)).join(done, ["epoch", "attempt"], "left_semi")
-        return keys, rows.join(keys, [key], "left_semi").select(*schema.fieldNames())
+        # broadcast, since a shuffle would bring all rows of an attempt or series to one task
+        rows = stored.filter(F.col("bucket").isin(buckets)).join(F.broadcast(done), ["epoch", "attempt"], "left_semi")
+        return keys, rows.join(F.broadcast(keys), [key], "left_semi").select(*schema.fieldNames())
 
     def commit(self, spark: SparkSession, epoch: int, attempt: str) -> None:
         done = spark.createDataFrame([(epoch, attempt)], StructType(PARTS))
@@ -91,4 +92,6 @@ class EpochStore:
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """Rows of committed attempts of ``table``."""
-        return self._stored(spark, table, schema).join(self.commits(spark), ["epoch", "attempt"], "left_semi")
+        return self._stored(spark, table, schema).join(
+            F.broadcast(self.commits(spark)), ["epoch", "attempt"], "left_semi"
+        )
