@@ -75,8 +75,11 @@ class Warehouse:
 
     def commits(self, spark: SparkSession) -> DataFrame:
         """Committed attempts and their generation: those with a commit record,
-        which is written last and for every batch, also one without accepted files."""
-        return self._read(spark, "commits", COMMIT_SCHEMA).select("batch", "attempt", "generation").distinct()
+        which is written last and for every batch, also one without accepted files.
+        These few rows are broadcast: joined by a shuffle, all rows of a batch would
+        meet in one task."""
+        commits = self._read(spark, "commits", COMMIT_SCHEMA).select("batch", "attempt", "generation").distinct()
+        return F.broadcast(commits)
 
     def _commit(self, spark: SparkSession, batch: str, attempt: str, generation: int) -> None:
         record = spark.range(1).select(
@@ -87,7 +90,7 @@ class Warehouse:
     def _current(self, spark: SparkSession) -> DataFrame:
         """Committed attempts of the newest generation."""
         newest = self.commits(spark).agg(F.max("generation").alias("generation"))
-        return self.commits(spark).join(newest, "generation", "left_semi")
+        return F.broadcast(self.commits(spark).join(newest, "generation", "left_semi"))
 
     def generation(self, spark: SparkSession) -> int:
         """The newest generation of the master table."""
