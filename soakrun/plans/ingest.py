@@ -73,7 +73,7 @@ def ingest_and_publish(spark: SparkSession, wh: Warehouse, root: str, home: str)
     records = read_log_folders(spark, root)
     with persisted(records):
         ingest_once(spark, wh, *log_tables(records))
-    replace_rig_csvs(master_series(wh.master(spark), block_rows(spark)), home)
+    replace_rig_csvs(wh.master(spark), home)
     return read_master_csv(spark, home)
 
 

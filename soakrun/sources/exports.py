@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from soakrun.operators.series import samples_in_order
 from soakrun.session import run_dir, shared_dir
 from soakrun.sources.warehouse import MASTER_SCHEMA
 
@@ -47,17 +48,15 @@ def current_version(spark: SparkSession, home: str) -> str:
     return spark.read.parquet(f"{home}/published").agg(F.max_by("version", "published_at")).first()[0]
 
 
-def export_master_csv(series: DataFrame, home: str) -> str:
-    """Publish the series (stored master columns) as CSVs with a header, a
+def export_master_csv(samples: DataFrame, home: str) -> str:
+    """Publish the master series of stored master rows as CSVs with a header, a
     folder ``rig_id=<id>`` for each rig; returns the version folder.
 
     Rows are range-partitioned by (rig, index_sample), so a long rig is written
     by several tasks as consecutive part files, each in sample order."""
     version = new_version(home)
-    cols = MASTER_SCHEMA.fieldNames()
-    out = series.select(*cols).repartitionByRange("rig_id", "index_sample").sortWithinPartitions("rig_id", "index_sample")
-    out.write.partitionBy("rig_id").option("header", True).csv(version)
-    publish(series.sparkSession, home, version)
+    samples_in_order(samples).write.partitionBy("rig_id").option("header", True).csv(version)
+    publish(samples.sparkSession, home, version)
     return version
 
 
@@ -69,40 +68,40 @@ def read_master_csv(spark: SparkSession, version: str) -> DataFrame:
     return df.select(*MASTER_SCHEMA.fieldNames())
 
 
-def replace_rig_csvs(series: DataFrame, home: str) -> None:
-    """Write each rig's series (stored master columns) as one CSV file with a
-    header, ``{home}/rig_id=<id>/master_logs.csv``, in sample order.
+def replace_rig_csvs(samples: DataFrame, home: str) -> None:
+    """Write each rig's master series, from stored master rows, as one CSV file with
+    a header, ``{home}/rig_id=<id>/master_logs.csv``, in sample order.
 
-    Several tasks write parts of a long series. One task per rig then strings
+    Several tasks write compressed parts of a long series. One task per rig then strings
     them together beside the known file and moves the whole over it in one step,
     so a reader finds either the earlier export or this one. A run that fails or
     is repeated leaves every file whole. ``home`` must be reachable under the
     same path by all executors.
     """
-    spark = series.sparkSession
+    spark = samples.sparkSession
     parts = run_dir(spark, "csv-parts")
-    columns = MASTER_SCHEMA.fieldNames()
-    body = series.select(*columns).repartitionByRange("rig_id", "index_sample")
-    body.sortWithinPartitions("rig_id", "index_sample").write.partitionBy("rig_id").csv(parts)
-    header = ",".join(c for c in columns if c != "rig_id") + "\n"
+    samples_in_order(samples).write.partitionBy("rig_id").option("compression", "gzip").csv(parts)
+    header = ",".join(c for c in MASTER_SCHEMA.fieldNames() if c != "rig_id") + "\n"
 
     def assemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rig in batch["rig_id"].tolist():
                 store, folder = fs.FileSystem.from_uri(f"{parts}/rig_id={rig}")
-                files = [f.path for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.endswith(".csv")]
+                files = [f.path for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.endswith(".csv.gz")]
                 store, folder = fs.FileSystem.from_uri(f"{home}/rig_id={rig}")
                 store.create_dir(folder)
                 unfinished = f"{folder}/_{uuid.uuid4().hex}"
                 with store.open_output_stream(unfinished) as out:
                     out.write(header.encode())
                     for path in sorted(files):
-                        with store.open_input_stream(path) as part:
+                        with store.open_input_stream(path, compression="gzip") as part:
                             while chunk := part.read(COPIED_BYTES):
                                 out.write(chunk)
                 store.move(unfinished, f"{folder}/master_logs.csv")
             yield batch
 
-    rigs = spark.read.schema(MASTER_SCHEMA).csv(parts).select("rig_id").distinct()
+    # The rigs are known from the paths alone, so no part is opened for them.
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(parts).select("path")
+    rigs = paths.select(F.regexp_extract("path", "/rig_id=([^/]+)/[^/]+$", 1).cast("long").alias("rig_id")).distinct()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rigs.repartition(tasks, "rig_id").mapInPandas(assemble, "rig_id long").count()
